@@ -1,0 +1,39 @@
+"""Join helpers: size-checked broadcast and joins that treat NULL keys as equal."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension we broadcast without asking adaptive execution first.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The size check reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large; beyond the bound the join falls back to
+    a shuffle join (which adaptive execution may still convert or split for skew).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL; the key columns appear once,
+    taken from the left side (or the right side where the left has no match)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c)
+                       for c in right.columns])
+    cond = [left[c].eqNullSafe(r[f"__r_{c}"]) for c in keys]
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    out = [F.coalesce(left[c], r[f"__r_{c}"]).alias(c) if how in ("right", "outer", "full")
+           else left[c] for c in keys]
+    rest = [c for c in left.columns if c not in keys] + \
+           [c for c in right.columns if c not in keys]
+    return joined.select(*out, *rest)
