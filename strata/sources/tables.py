@@ -45,6 +45,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a stored table, in order (needs no running session)."""
+    return [part.strip().split(" ", 1)[0] for part in SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
