@@ -39,10 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        # A folder given to SparkContext.setCheckpointDir (Spark adds a unique
+        # subfolder below it, so use its parent).
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
