@@ -165,7 +165,11 @@ def extract_elements_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return price_changes(extract_listings(Tables(spark, base_dir).listing_pages))
+    # The ordered-window step reads its input twice; checkpointing the listings to
+    # the shared checkpoint folder keeps the HTML parse to one pass.
+    checkpoint_root(spark)
+    listings = extract_listings(Tables(spark, base_dir).listing_pages).checkpoint(eager=True)
+    return price_changes(listings)
 
 
 def price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:

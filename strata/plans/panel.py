@@ -11,11 +11,10 @@ smallest stored spelling of its location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import fold_key, is_bad_whole_number, percent, whole_number
-from strata.operators.windows import running_total
 from strata.session import checkpoint_root
 from strata.sources.tables import Tables
 
@@ -131,9 +130,25 @@ def global_totals_by_date(deaths: DataFrame) -> DataFrame:
 
 
 def _rolling(deaths: DataFrame, vaccinations: DataFrame, doses_type: str) -> DataFrame:
-    joined = _joined(_countries(deaths), vaccinations)
+    """Country rows of deaths joined to vaccinations, with the running dose total.
+
+    The joined rows of one location and day number (country rows) x (vaccination
+    rows), so that day's share of the total is (country rows) x (summed doses).
+    Both factors are aggregated on their own side before any shuffle, the running
+    sum is a window over one row per location and day, and the result is joined
+    back to the joined rows on (location, day).
+    """
+    d = _keyed(_countries(deaths)).select(LOC, "date", "continent", "location", "population")
     doses = whole_number("new_vaccinations").cast(doses_type)
-    return running_total(joined, [LOC], "date", doses, "total_vaccinations")
+    v = _keyed(vaccinations).select(LOC, "date", "new_vaccinations", doses.alias("_doses"))
+    day_rows = d.groupBy(LOC, "date").agg(F.count(F.lit(1)).alias("_rows"))
+    day_doses = v.groupBy(LOC, "date").agg(F.sum("_doses").alias("_sum"))
+    steps = (day_rows.join(day_doses, [LOC, "date"])
+             .select(LOC, "date", (F.col("_sum") * F.col("_rows").cast(doses_type)).alias("_step")))
+    w = (Window.partitionBy(LOC).orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = steps.select(LOC, "date", F.sum("_step").over(w).alias("total_vaccinations"))
+    return d.join(v, [LOC, "date"]).join(running, [LOC, "date"])
 
 
 def rolling_vaccination_rate(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
