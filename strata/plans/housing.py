@@ -10,16 +10,19 @@ rather than a window, so no single key's rows have to meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import fold_key, part_from_right, recode_yes_no, split_first
 from strata.operators.fill import fill_from_peers
+from strata.operators.windows import bucketed_row_number
 from strata.session import checkpoint_root
 from strata.sources.tables import Tables, column_names
 
 ADDRESS = "PropertyAddress"
 STORED_COLUMNS = column_names("housing")
+# Width of the id ranges that split one business key for ranking.
+ID_BUCKET = 1 << 20
 
 
 def fill_addresses(housing: DataFrame) -> DataFrame:
@@ -87,11 +90,13 @@ KEY_COLUMNS = ["_k_parcel", "_k_address", "SalePrice", "_k_day", "_k_reference"]
 def duplicates(housing: DataFrame) -> DataFrame:
     """Every sale after the first (by UniqueID) of its business key, with its rank.
 
-    The key is parcel, filled address, price, sale day and legal reference."""
+    The key is parcel, filled address, price, sale day and legal reference. Ranks
+    are counted per id range and offset by the counts of earlier ranges, so a key
+    with very many entries is still spread over many tasks."""
     keyed = _business_key(fill_addresses(housing))
-    w = Window.partitionBy(*KEY_COLUMNS).orderBy("UniqueID")
-    return (keyed.withColumn("row_num", F.row_number().over(w))
-            .where(F.col("row_num") > 1)
+    ranked = bucketed_row_number(keyed, KEY_COLUMNS, "UniqueID",
+                                 F.floor(F.col("UniqueID") / F.lit(ID_BUCKET)))
+    return (ranked.where(F.col("row_num") > 1)
             .select("UniqueID", "ParcelID", ADDRESS, "SalePrice",
                     F.col("_k_day").alias("sale_day"), "LegalReference", "row_num"))
 

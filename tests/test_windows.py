@@ -49,3 +49,15 @@ def test_fill_from_peers_lowest_donor(spark):
                                "g string, id int, v string")
     got = sorted(map(tuple, fill_from_peers(df, F.lower("g"), "id", "v").collect()))
     assert got == [("A", 1, "y"), ("a", 2, "y"), ("a", 3, "x"), ("b", 1, None)]
+
+
+def test_bucketed_row_number_equals_row_number(spark):
+    from strata.operators.windows import bucketed_row_number
+    for seed in range(3):
+        rnd = random.Random(seed)
+        rows = [(rnd.choice(["hot", "hot", None, "a", "b"]), rnd.choice([None, 1, 2]), i * 7 + seed)
+                for i in range(500)]
+        df = spark.createDataFrame(rows, "k string, j int, id int")
+        got = bucketed_row_number(df, ["k", "j"], "id", F.floor(F.col("id") / 50))
+        want = df.withColumn("row_num", F.row_number().over(Window.partitionBy("k", "j").orderBy("id")))
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
