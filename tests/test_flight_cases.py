@@ -149,3 +149,39 @@ def test_airport_and_aircraft_batches(spark):
              ("a_007_aircraft.csv", ["P6,AIR3,M"])]
     tables, got = check_against_replay(spark, d, files, ("airports", "aircraft"))
     assert [g[2] for g in got] == [True, False, False, False, True, False, False]
+
+
+def test_stopped_run_resumes_without_reapplying(spark, monkeypatch):
+    d = db(spark)
+    files = [("s_001_airports.csv", ["DDD,Delta,Zland,true"]),
+             ("s_002_aircraft.csv", ["P3,AIR3,M,4"]),
+             ("s_003_airports.csv", ["EEE,Eps,Zland,false"]),
+             ("s_004_airports.csv", ["DDD,Again,Zland,true"])]
+    lines = lines_df(spark, files)
+    kinds = ("airports", "aircraft")
+    run_dir = tempfile.mkdtemp(prefix="strata-load-")
+    calls = []
+    real = dict(C.RULES_BY_KIND)
+
+    def stop_at_third(state, file_lines):
+        calls.append(1)
+        if len(calls) == 2:  # the second airport file is the third file of the run
+            raise RuntimeError("stopped")
+        return real["airports"](state, file_lines)
+
+    monkeypatch.setitem(C.RULES_BY_KIND, "airports", stop_at_third)
+    try:
+        C.apply_files(spark, d, lines, list(kinds), run_dir)
+    except Exception:
+        pass
+    monkeypatch.setitem(C.RULES_BY_KIND, "airports", real["airports"])
+    seen = []
+    monkeypatch.setitem(C.RULES_BY_KIND, "airports",
+                        lambda s, l: seen.append(1) or real["airports"](s, l))
+    tables, report = C.run_and_publish(spark, d, lines, kinds, run_dir)
+    assert len(seen) == 2  # only the third and fourth files are decided again
+    assert [(r.file_name, r.accepted) for r in report.collect()] == [
+        ("s_001_airports.csv", True), ("s_002_aircraft.csv", True),
+        ("s_003_airports.csv", True), ("s_004_airports.csv", False)]
+    assert sorted(r.airport_code for r in tables["airports"].collect()) == \
+        ["AAA", "BBB", "CCC", "DDD", "EEE"]
