@@ -81,7 +81,7 @@ def _airport_file(s, rows):
             bad.add("bad_country")
         if code in seen:
             bad.add("duplicate_code")
-        if code in s.airports:
+        elif code in s.airports:
             bad.add("existing_code")
         seen.add(code)
         s.airports[code] = {"airport_code": code, "airport_name": name,
@@ -108,7 +108,7 @@ def _aircraft_file(s, rows):
             bad.add("bad_model")
         if aid in seen:
             bad.add("duplicate_id")
-        if aid in s.aircraft:
+        elif aid in s.aircraft:
             bad.add("existing_id")
         seen.add(aid)
         s.aircraft[aid] = {"aircraft_id": aid, "airline_name": airline, "model_name": model,

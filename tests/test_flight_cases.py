@@ -185,3 +185,19 @@ def test_stopped_run_resumes_without_reapplying(spark, monkeypatch):
         ("s_003_airports.csv", True), ("s_004_airports.csv", False)]
     assert sorted(r.airport_code for r in tables["airports"].collect()) == \
         ["AAA", "BBB", "CCC", "DDD", "EEE"]
+
+
+def test_key_batches_decided_at_once_match_replay(spark):
+    d = db(spark)
+    # Conflict chain: 2 loses to 1; 3 then wins because 2 was rejected; 5 loses to 3.
+    files = [("k_001_airports.csv", ["DDD,Delta,Zland,true"]),
+             ("k_002_airports.csv", ["DDD,Delta,Zland,true", "EEE,Eps,Zland,true"]),
+             ("k_003_airports.csv", ["EEE,Eps,Zland,false"]),
+             ("k_004_airports.csv", ["FFF,Phi,Zland,true", "FFF,Phi,Zland,true"]),
+             ("k_005_airports.csv", ["EEE,Eps,Zland,true", "GGG,Gam,Zland,true"]),
+             ("k_006_airports.csv", ["GGG,Gam,Zland,true", "AAA,Alpha,Xland,true"]),
+             ("k_007_airports.csv", ["HHH,Eta,Zland,TRUE", "III,Iota"])]
+    tables, got = check_against_replay(spark, d, files, ("airports",))
+    assert [g[2] for g in got] == [True, False, True, False, False, False, False]
+    assert sorted(r.airport_code for r in tables["airports"].collect()) == \
+        ["AAA", "BBB", "CCC", "DDD", "EEE"]
