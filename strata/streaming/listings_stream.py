@@ -15,10 +15,12 @@ listings and appended to a price log that survives restarts.
 from __future__ import annotations
 
 import hashlib
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans import listings
 from strata.plans.listings import (CSV_OPTIONS, LISTING_COLUMNS, PRICE_LOG_COLUMNS,
                                    listings_from_parsed, parse_page_batches, price_log_rows,
                                    rejects_from_parsed)
@@ -93,6 +95,9 @@ def stream_listings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the stream over the stored page table and return the listings logged."""
     # A glob (not the bare file path): a file stream source lists a folder pattern.
     source = f"{base_dir.rstrip('/')}/listing_pages.parque[t]"
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    # The folder is named by the source and by this code, so a changed query never
+    # resumes from a checkpoint written by another version of it.
+    code = b"".join(open(m.__file__, "rb").read() for m in (sys.modules[__name__], listings))
+    tag = hashlib.sha1(source.encode() + b"\0" + code).hexdigest()[:12]
     root = f"{checkpoint_root(spark)}/strata-streams/listings-{tag}"
     return run_to_date(spark, source, f"{root}/out", f"{root}/checkpoint")
