@@ -194,10 +194,13 @@ def leg_neighbours_report(flights: DataFrame) -> DataFrame:
         minutes_between("arrival_time", "next_departure_time").alias("gap_after_minutes"))
 
 
-def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES) -> DataFrame:
+def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES,
+                 legs: DataFrame | None = None) -> DataFrame:
     """Flights leaving under ``min_gap`` minutes after, or from elsewhere than, the
-    aircraft's previous arrival. The first leg is exempt."""
-    n = leg_neighbours(flights).where(F.col("prev_flight_id").isNotNull())
+    aircraft's previous arrival. The first leg is exempt. ``legs`` may pass in an
+    already computed ``leg_neighbours(flights)``."""
+    n = (legs if legs is not None else leg_neighbours(flights)) \
+        .where(F.col("prev_flight_id").isNotNull())
     gap = minutes_between("prev_arrival_time", "departure_time")
     return (n.select("flight_id", "aircraft_id", "prev_flight_id", gap.alias("gap_minutes"),
                      (gap < min_gap).alias("short_gap"),
@@ -206,11 +209,12 @@ def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES) ->
 
 
 def next_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES,
-             next_time: str = "arrival_time") -> DataFrame:
+             next_time: str = "arrival_time", legs: DataFrame | None = None) -> DataFrame:
     """Flights whose aircraft's next leg starts elsewhere, or whose next leg's
     ``next_time`` (arrival by default, as the rule is stated) is under ``min_gap``
     minutes after this arrival. The last leg is exempt."""
-    n = leg_neighbours(flights).where(F.col("next_flight_id").isNotNull())
+    n = (legs if legs is not None else leg_neighbours(flights)) \
+        .where(F.col("next_flight_id").isNotNull())
     gap = minutes_between("arrival_time", f"next_{next_time}")
     return (n.select("flight_id", "aircraft_id", "next_flight_id", gap.alias("gap_minutes"),
                      (gap < min_gap).alias("short_gap"),
@@ -253,6 +257,8 @@ def delete_restrict(lines: DataFrame, reservations: DataFrame) -> DataFrame:
 def store_summary(db: dict[str, DataFrame]) -> DataFrame:
     """Violations of every declared constraint and rule, counted per rule and table."""
     f, a, r = db["flights"], db["aircraft"], db["reservations"]
+    # Both leg rules read the same neighbour frame, so Spark can share its shuffles.
+    legs = leg_neighbours(f)
 
     def counted(df: DataFrame, rule: str, table: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n_violations")).select(
@@ -272,8 +278,8 @@ def store_summary(db: dict[str, DataFrame]) -> DataFrame:
         counted(airline_match(f, a), "airline_match", "flights"),
         counted(flight_capacity(f, a, r), "flight_capacity", "flights"),
         counted(reservation_capacity(f, a, r), "reservation_capacity", "reservations"),
-        counted(previous_leg(f), "previous_leg", "flights"),
-        counted(next_leg(f), "next_leg", "flights"),
+        counted(previous_leg(f, legs=legs), "previous_leg", "flights"),
+        counted(next_leg(f, legs=legs), "next_leg", "flights"),
         counted(passenger_name(r), "passenger_name", "reservations"),
     ]
     return _union([p.select("rule", "table_name", F.col("n_violations").cast("bigint"))
