@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from strata.functions.columns import part_from_right, recode_yes_no, split_first
 from strata.plans import housing
 from strata.sources.tables import schema_of
