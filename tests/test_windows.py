@@ -61,3 +61,15 @@ def test_bucketed_row_number_equals_row_number(spark):
         got = bucketed_row_number(df, ["k", "j"], "id", F.floor(F.col("id") / 50))
         want = df.withColumn("row_num", F.row_number().over(Window.partitionBy("k", "j").orderBy("id")))
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_neighbours_with_focus_match_full_result(spark):
+    df = spark.createDataFrame(random_rows(11), "k string, ts timestamp_ntz, id int, v int")
+    full = neighbours(df, ["k"], ["ts", "id"], day_bucket("ts"), ["id", "v"])
+    focus_rows = df.where("id % 17 = 0")
+    got = neighbours(df, ["k"], ["ts", "id"], day_bucket("ts"), ["id", "v"],
+                     focus=focus_rows.select("k", "ts"))
+    picked = got.join(focus_rows.select("id"), "id", "left_semi")
+    want = full.join(focus_rows.select("id"), "id", "left_semi")
+    assert sorted(map(tuple, picked.select(*full.columns).collect()), key=repr) == \
+        sorted(map(tuple, want.select(*full.columns).collect()), key=repr)
