@@ -235,6 +235,12 @@ def contamination(documents: DataFrame, items: DataFrame, window_words: int = WI
         item_ids.alias("item_ids"), (n_hit > 0).alias("contaminated"))
 
 
+def without_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents without any passage of a test item, with all their columns. Rows without a doc_id stay."""
+    found = contamination(documents, items).where("contaminated").select("doc_id").distinct()
+    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+
+
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark contamination of every document, with a digest of the items found in it."""
     found = contamination(spark.read.parquet(f"{folder}/documents.parquet"),

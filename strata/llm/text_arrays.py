@@ -42,6 +42,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def whole_rows(piece: pa.RecordBatch) -> pa.StructArray:
+    """All columns of the piece as one, so that a result column beside it clashes with none of them."""
+    return pa.StructArray.from_arrays(piece.columns, fields=list(piece.schema))
+
+
 class WordHashes(dict):
     """64-bit hashes of words, each computed once while the task remembers the word."""
 

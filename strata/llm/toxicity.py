@@ -16,8 +16,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
-from strata.llm.text_arrays import WordHashes, crossing, distinct, ngram_hashes, split_words, text_slices
+from strata.llm.text_arrays import WordHashes, crossing, distinct, ngram_hashes, split_words, text_slices, whole_rows
 
 BITS = 20
 # Word offsets of a feature: single words, neighbours, and pairs that skip one word.
@@ -120,20 +121,16 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS, epochs: int = EPOCHS) ->
         partial(_fit_rows, epochs=epochs), "feature long, weight double")
 
 
-def _score_rows(batches: Iterator[pa.RecordBatch], weights: np.ndarray, bias: float) -> Iterator[pa.RecordBatch]:
+def _scores(batches: Iterator[pa.RecordBatch], weights: np.ndarray, bias: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     hashes, used = WordHashes(), weights != 0
     for piece, texts in text_slices(batches):
         words, starts = hashes.of_texts(texts, split_words)
         owners, features = text_features(words, starts, used)
-        margins = bias + np.bincount(owners, weights[features], minlength=len(texts))
-        kept = [i for i, name in enumerate(piece.schema.names) if name != "text"]
-        yield pa.RecordBatch.from_arrays(
-            [*(piece.column(i) for i in kept), pa.array(logistic(margins))],
-            names=[*(piece.schema.names[i] for i in kept), "score"])
+        yield piece, logistic(bias + np.bincount(owners, weights[features], minlength=len(texts)))
 
 
 def score(documents: DataFrame, weights: DataFrame) -> DataFrame:
-    """(doc_id, score) of every row of ``documents``; null and empty texts get the bias alone.
+    """(row, score) of every row of ``documents``; ``row`` holds all its columns. Null and empty texts get the bias alone.
 
     The weights come to the driver: at most ``2 ** BITS`` numbers, whatever the corpus.
     """
@@ -146,9 +143,10 @@ def score(documents: DataFrame, weights: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(dense)
 
     def score_rows(batches):
-        return _score_rows(batches, shared.value, bias)
+        for piece, scores in _scores(batches, shared.value, bias):
+            yield pa.RecordBatch.from_arrays([whole_rows(piece), pa.array(scores)], names=["row", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(score_rows, "doc_id long, score double")
+    return documents.mapInArrow(score_rows, StructType().add("row", documents.schema).add("score", "double"))
 
 
 def held_out():
@@ -171,11 +169,17 @@ def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame
     A null doc_id counts as not held out; repeated rows are scored each.
     """
     weights = fit(learnable(documents, labels, "toxic"))
-    return score(documents, weights).select(
+    return score(documents.select("doc_id", "text"), weights).select("row.doc_id", "score").select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``THRESHOLD``, with all their columns."""
+    weights = fit(learnable(documents, labels, "toxic"))
+    return score(documents, weights).where(F.col("score") < THRESHOLD).select("row.*")
+
+
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document of the folder."""
     return score_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"),
