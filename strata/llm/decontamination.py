@@ -173,7 +173,8 @@ def phrase_matches(index: DataFrame, items: DataFrame, window_words: int = WINDO
     found = spark.createDataFrame([], schema)
     for block in _item_blocks(items):
         terms = np.unique(np.concatenate([words for _, words in block])).view(np.int64)
-        wanted = spark.createDataFrame(pd.DataFrame({"term": terms}))
+        # At most BLOCK_WORDS numbers: sent to every task, so that the postings stay where they are.
+        wanted = F.broadcast(spark.createDataFrame(pd.DataFrame({"term": terms})))
         # One row for each word of the block: as bounded as the block itself.
         frequency = dict(index.join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("n")).collect())
         shared = spark.sparkContext.broadcast((block, frequency))
