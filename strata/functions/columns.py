@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# White space of any script, control characters that separate records included.
+_WHITESPACE = r"[\s\x1C-\x1F\x85\p{Z}]+"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,7 +23,7 @@ def whole_number(c: ColumnOrName) -> Column:
     '1e3', '' and values beyond 64 bits all give NULL instead of failing the job.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def is_bad_whole_number(c: ColumnOrName) -> Column:
@@ -75,7 +78,7 @@ def last_digit_token(c: ColumnOrName) -> Column:
 
     NULL when the text is NULL, has no such token, or the token exceeds 64 bits.
     """
-    tokens = F.filter(F.split(_col(c), r"\s+"), lambda t: t.rlike(r"^[0-9]+$"))
+    tokens = F.filter(F.split(_col(c), _WHITESPACE), lambda t: t.rlike(r"^[0-9]+\z"))
     return F.try_element_at(tokens, F.lit(-1)).try_cast("bigint")
 
 

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 
 
 def _stack(df: DataFrame, items: list[Column], alias: str = "v") -> DataFrame:
@@ -70,13 +69,10 @@ def length_checks(df: DataFrame, table_name: str, row_key: Column,
 
 
 def missing_references(child: DataFrame, table_name: str, row_key: Column, child_col: str,
-                       parent: DataFrame, parent_col: str, fk: str,
-                       broadcast_parent: bool = False) -> DataFrame:
+                       parent: DataFrame, parent_col: str, fk: str) -> DataFrame:
     """(fk, table_name, row_key, missing_value) for each child row whose non-NULL
     reference has no parent row (exact match)."""
     parents = parent.select(F.col(parent_col).alias("_ref")).where(F.col("_ref").isNotNull())
-    if broadcast_parent:
-        parents = bounded_broadcast(parents)
     refs = child.where(F.col(child_col).isNotNull()).select(
         row_key.alias("row_key"), F.col(child_col).alias("_ref"))
     return (refs.join(parents, "_ref", "left_anti")

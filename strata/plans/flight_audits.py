@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from strata.functions.columns import minutes_between, whole_number
 from strata.operators.integrity import (duplicate_keys, key_text, length_checks,
                                         missing_references, null_counts, row_checks)
-from strata.operators.joins import bounded_broadcast
 from strata.operators.windows import day_bucket, neighbours
 from strata.sources import change_lines
 from strata.sources.tables import Tables
@@ -109,9 +108,9 @@ def foreign_keys(db: dict[str, DataFrame]) -> DataFrame:
     f, r = db["flights"], db["reservations"]
     return _union([
         missing_references(f, "flights", row_key("flights"), "source_airport",
-                           db["airports"], "airport_code", "source_airport", broadcast_parent=True),
+                           db["airports"], "airport_code", "source_airport"),
         missing_references(f, "flights", row_key("flights"), "dest_airport",
-                           db["airports"], "airport_code", "dest_airport", broadcast_parent=True),
+                           db["airports"], "airport_code", "dest_airport"),
         missing_references(f, "flights", row_key("flights"), "aircraft_id",
                            db["aircraft"], "aircraft_id", "aircraft"),
         missing_references(r, "reservations", row_key("reservations"), "flight_id",
@@ -123,7 +122,7 @@ def foreign_keys(db: dict[str, DataFrame]) -> DataFrame:
 
 def international(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights between two countries where either airport is not international."""
-    a = bounded_broadcast(airports.select("airport_code", "airport_country", "international"))
+    a = airports.select("airport_code", "airport_country", "international")
     src = a.select(F.col("airport_code").alias("source_airport"),
                    F.col("airport_country").alias("source_country"),
                    F.col("international").alias("_src_intl"))

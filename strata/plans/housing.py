@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import fold_key, part_from_right, recode_yes_no, split_first
 from strata.operators.fill import fill_from_peers
 from strata.operators.windows import bucketed_row_number
-from strata.session import checkpoint_root
+from strata.session import scratch_path
 from strata.sources.tables import Tables, column_names
 
 ADDRESS = "PropertyAddress"
@@ -138,14 +138,29 @@ def clean_and_store(spark: SparkSession, housing: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def cleaned_table_path(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/strata-tables/housing_cleaned"
+def clean_stats(housing: DataFrame) -> DataFrame:
+    """One row that audits the cleaning: n_rows, addresses filled and still missing, flags recoded,
+    duplicates removed and n_clean."""
+    missing = F.count_if(F.col(ADDRESS).isNull())
+    stored = housing.agg(F.count(F.lit(1)).alias("n_rows"), missing.alias("_missing"),
+                         F.count_if(fold_key("SoldAsVacant").isin("y", "n")).alias("n_flags_recoded"))
+    filled = fill_addresses(housing).agg(missing.alias("n_addresses_missing"))
+    cleaned = clean(housing).agg(F.count(F.lit(1)).alias("n_clean"))
+    parts = stored.unionByName(filled, allowMissingColumns=True).unionByName(cleaned, allowMissingColumns=True)
+    one = parts.agg(*[F.sum(c).alias(c) for c in parts.columns])
+    return one.select("n_rows", (F.col("_missing") - F.col("n_addresses_missing")).alias("n_addresses_filled"),
+                      "n_addresses_missing", "n_flags_recoded",
+                      (F.col("n_rows") - F.col("n_clean")).alias("n_duplicates_removed"), "n_clean")
 
 
 # Jobs: each takes (spark, folder of the stored tables) and returns the result.
 
 def clean_housing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_and_store(spark, Tables(spark, base_dir).housing, cleaned_table_path(spark))
+    return clean_and_store(spark, Tables(spark, base_dir).housing, scratch_path(spark, "housing-cleaned"))
+
+
+def clean_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_stats(Tables(spark, base_dir).housing)
 
 
 def address_peers_job(spark: SparkSession, base_dir: str) -> DataFrame:

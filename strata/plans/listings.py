@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import day_first_text
 from strata.operators.windows import day_bucket, neighbours
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, scratch_path
 from strata.sources.html_elements import Selector, texts_in_batches
 from strata.sources.tables import Tables
 
@@ -146,8 +146,13 @@ def price_history(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame
     return read_price_log(spark, path)
 
 
-def price_log_path(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/strata-tables/price_log"
+def daily_prices(listings: DataFrame) -> DataFrame:
+    """Per item and day of capture: number of listings, and opening, closing, lowest and highest dollar price."""
+    price, at = F.col("price_usd"), F.struct("captured_at", "page_id", "pos")
+    return (listings.withColumn("price_usd", price_usd(F.col("price"))).where(price.isNotNull())
+            .groupBy("item", F.to_date("captured_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_listings"), F.min_by(price, at).alias("open"),
+                 F.max_by(price, at).alias("close"), F.min(price).alias("low"), F.max(price).alias("high")))
 
 
 # Jobs: each takes (spark, folder of the stored tables) and returns the result.
@@ -173,4 +178,8 @@ def price_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return price_history(spark, Tables(spark, base_dir).listing_pages, price_log_path(spark))
+    return price_history(spark, Tables(spark, base_dir).listing_pages, scratch_path(spark, "price-log"))
+
+
+def daily_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_prices(extract_listings(Tables(spark, base_dir).listing_pages))

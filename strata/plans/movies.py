@@ -67,8 +67,8 @@ def incomplete_row_count(movies: DataFrame) -> DataFrame:
 def duplicate_row_count(movies: DataFrame) -> DataFrame:
     """Complete rows after truncation, and how many of them are repeated copies."""
     groups = complete_truncated(movies).groupBy(*movies.columns).count()
-    return groups.agg(F.sum("count").cast("bigint").alias("n_complete"),
-                      (F.sum("count") - F.count(F.lit(1))).cast("bigint").alias("n_duplicates"))
+    return groups.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n_complete"),
+                      F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
 
 
 def corr_pairs(movies: DataFrame) -> DataFrame:

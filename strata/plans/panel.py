@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import fold_key, is_bad_whole_number, percent, whole_number
-from strata.session import checkpoint_root
-from strata.sources.tables import Tables
+from strata.session import scratch_path
+from strata.sources.tables import Tables, table_path
 
 LOC = "_loc_key"
 
@@ -179,13 +179,28 @@ def rolling_vaccination_table(spark: SparkSession, deaths: DataFrame,
             .orderBy("location", "date"))
 
 
-def rolling_vaccination_view(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
+_ROLLING_VIEW_QUERY = r"""
+WITH d AS (SELECT lower(rtrim(location)) AS place, date, continent, location, population
+           FROM parquet.`{deaths}` WHERE continent IS NOT NULL),
+v AS (SELECT lower(rtrim(location)) AS place, date, new_vaccinations,
+             CASE WHEN trim(new_vaccinations) RLIKE r'^-?[0-9]+\z' THEN try_cast(trim(new_vaccinations) AS BIGINT) END AS doses
+      FROM parquet.`{vaccinations}`),
+steps AS (SELECT place, date, doses * n AS step
+          FROM (SELECT place, date, count(*) AS n FROM d GROUP BY place, date)
+          JOIN (SELECT place, date, sum(doses) AS doses FROM v GROUP BY place, date) USING (place, date)),
+running AS (SELECT place, date, sum(step) OVER (PARTITION BY place ORDER BY date) AS total_vaccinations FROM steps)
+SELECT continent, location, date, population, new_vaccinations, total_vaccinations
+FROM d JOIN v USING (place, date) JOIN running USING (place, date)
+"""
+
+
+def rolling_vaccination_view(spark: SparkSession, deaths_path: str, vaccinations_path: str,
                              view_name: str = "rolling_vaccination_view") -> DataFrame:
-    """Publish the running dose totals (without a rate) as a temporary view; the view
-    stores no rows and reads the current table contents each time it is queried."""
-    _rolling(deaths, vaccinations, "bigint").select(
-        "continent", "location", "date", "population", "new_vaccinations",
-        "total_vaccinations").createOrReplaceTempView(view_name)
+    """Publish the running dose totals (without a rate) as a temporary view over two stored tables.
+
+    The view stores its query, not rows or a list of files, so each use reads what the tables hold then."""
+    query = _ROLLING_VIEW_QUERY.format(deaths=deaths_path, vaccinations=vaccinations_path)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {query}")
     return spark.table(view_name)
 
 
@@ -256,6 +271,24 @@ def risk_factor_death_rate(deaths: DataFrame, vaccinations: DataFrame) -> DataFr
     return _peak_ratio(j, cols, cols)
 
 
+def risk_factor_correlations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per risk factor: countries with both it and a death rate (n), and their Pearson correlation r.
+
+    r is NULL for fewer than two points or when either measure is constant."""
+    present = lambda c: F.when(~F.isnan(c), F.col(c))
+    points = risk_factor_death_rate(deaths, vaccinations)
+    pairs = points.select(present("death_rate").alias("y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("factor"), present(c).alias("x")) for c in RISK_FACTORS])).alias("p"))
+    both = F.col("p.x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("p.x")), F.when(both, F.col("y"))
+    names = deaths.sparkSession.createDataFrame([(c,) for c in RISK_FACTORS], "factor string")
+    found = pairs.groupBy("p.factor").agg(
+        F.count(x).alias("n"),
+        F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y)))).alias("r"))
+    return names.join(found, "factor", "left").select("factor", F.coalesce("n", F.lit(0)).alias("n"), "r")
+
+
 TEXT_MEASURES = {
     "deaths": ["total_deaths", "new_deaths"],
     "vaccinations": ["total_vaccinations", "people_vaccinated", "new_vaccinations"],
@@ -280,11 +313,6 @@ def text_measure_errors(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
     return parts[0].unionByName(parts[1])
 
 
-def rolling_table_path(spark: SparkSession) -> str:
-    """Stable location of the stored running-dose table below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/strata-tables/rolling_vaccination_table"
-
-
 # Jobs: each takes (spark, folder of the stored tables) and returns the result.
 
 def country_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,12 +358,11 @@ def rolling_vaccination_rate_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def rolling_vaccination_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return rolling_vaccination_table(spark, t.deaths, t.vaccinations, rolling_table_path(spark))
+    return rolling_vaccination_table(spark, t.deaths, t.vaccinations, scratch_path(spark, "rolling-vaccinations"))
 
 
 def rolling_vaccination_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return rolling_vaccination_view(spark, t.deaths, t.vaccinations)
+    return rolling_vaccination_view(spark, table_path(base_dir, "deaths"), table_path(base_dir, "vaccinations"))
 
 
 def dashboard_global_numbers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -369,6 +396,11 @@ def risk_factor_death_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk_factor_death_rate(t.deaths, t.vaccinations)
 
 
+def risk_factor_correlations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return risk_factor_correlations(t.deaths, t.vaccinations)
+
+
 def text_measure_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return text_measure_errors(t.deaths, t.vaccinations)

@@ -75,9 +75,9 @@ class _Collector(HTMLParser):
     def handle_endtag(self, tag):
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
-                for _, buffers in self.stack[depth:]:
-                    for buf in buffers:
-                        self.open.remove(buf)
+                # The buffers opened last belong to the elements opened last.
+                closed = sum(len(buffers) for _, buffers in self.stack[depth:])
+                del self.open[len(self.open) - closed:]
                 del self.stack[depth:]
                 return
 

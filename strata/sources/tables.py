@@ -8,6 +8,7 @@ reach the scan as pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -42,6 +43,7 @@ SCHEMAS: dict[str, str] = {
     "passengers": "passenger_id string, passenger_name string",
     "reservations": "flight_id bigint, passenger_id string, passenger_name string",
     "change_lines": "file_name string, line_no bigint, line string",
+    "daily_change_lines": "file_name string, line_no bigint, line string",
 }
 
 
@@ -63,6 +65,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
+def content_key(frame: DataFrame) -> str:
+    """A short text that changes with the rows of ``frame``, but not with their order or the files they lie in."""
+    row = F.xxhash64(*frame.columns)
+    n, total = frame.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)"))).first()
+    return f"{n}:{total}"
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).deaths``."""
 

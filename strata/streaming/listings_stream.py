@@ -15,24 +15,31 @@ listings and appended to a price log that survives restarts.
 from __future__ import annotations
 
 import hashlib
-import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans import listings
 from strata.plans.listings import (CSV_OPTIONS, LISTING_COLUMNS, PRICE_LOG_COLUMNS,
                                    listings_from_parsed, parse_page_batches, price_log_rows,
                                    rejects_from_parsed)
 from strata.session import checkpoint_root
-from strata.sources.tables import schema_of
+from strata.sources.tables import Tables, content_key, schema_of
 
+# Raise this when the stream changes what it keeps in its checkpoint.
+STREAM_VERSION = 2
 POLL_SECONDS = 600
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _write_batch(out_dir: str):
+def log_folder(spark: SparkSession, out_dir: str, checkpoint: str) -> str:
+    """Where the stream of this checkpoint logs. A new checkpoint has a new stream id, so it starts a new log."""
+    return f"{out_dir}/stream={spark.read.json(f'{checkpoint}/metadata').first().id}"
+
+
+def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        out_dir = f"{root}/stream={stream_id}"
         batch.persist()
         try:
             listings = listings_from_parsed(batch)
@@ -88,16 +95,27 @@ def run_to_date(spark: SparkSession, source: str, out_dir: str, checkpoint: str)
     all listings the log holds."""
     q = start(spark, source, out_dir, checkpoint, available_now=True)
     q.awaitTermination()
-    return read_listings(spark, out_dir)
+    return read_listings(spark, log_folder(spark, out_dir, checkpoint))
 
 
-def stream_listings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the stream over the stored page table and return the listings logged."""
+def _run_stored(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame, str]:
+    """Run the stream over the stored page table: (log root, listings logged, checkpoint)."""
     # A glob (not the bare file path): a file stream source lists a folder pattern.
     source = f"{base_dir.rstrip('/')}/listing_pages.parque[t]"
-    # The folder is named by the source and by this code, so a changed query never
-    # resumes from a checkpoint written by another version of it.
-    code = b"".join(open(m.__file__, "rb").read() for m in (sys.modules[__name__], listings))
-    tag = hashlib.sha1(source.encode() + b"\0" + code).hexdigest()[:12]
+    # A file stream never reads a file twice. The folder is named by the stored pages, so a table that was
+    # written anew under its old name is read again from the start.
+    pages = content_key(Tables(spark, base_dir).listing_pages)
+    tag = hashlib.sha1(f"{STREAM_VERSION}:{source}:{pages}".encode()).hexdigest()[:12]
     root = f"{checkpoint_root(spark)}/strata-streams/listings-{tag}"
-    return run_to_date(spark, source, f"{root}/out", f"{root}/checkpoint")
+    return f"{root}/out", run_to_date(spark, source, f"{root}/out", f"{root}/checkpoint"), f"{root}/checkpoint"
+
+
+def stream_listings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listings that the stream logs from the stored page table."""
+    return _run_stored(spark, base_dir)[1]
+
+
+def stream_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pages short of prices that the stream records from the stored page table."""
+    out_dir, _, checkpoint = _run_stored(spark, base_dir)
+    return read_rejects(spark, log_folder(spark, out_dir, checkpoint))

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["deaths", "vaccinations", "housing", "movies", "listing_pages", "airports",
-          "aircraft", "flights", "passengers", "reservations", "change_lines"]
+          "aircraft", "flights", "passengers", "reservations", "change_lines", "daily_change_lines"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

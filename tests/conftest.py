@@ -1,15 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1", 2)
-    return root.rstrip("/")
+from stored_tables import data_root
 
 
 @pytest.fixture(scope="session")

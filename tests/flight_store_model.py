@@ -256,10 +256,10 @@ def replay(store: Store, lines, kinds):
     """Apply the files of ``kinds``; returns (final store, [(file, kind, accepted, reasons)])."""
     files = defaultdict(list)
     for r in lines:
-        if r["line"].strip() == "":
-            continue
         k = kind_of(r["file_name"])
         if k in kinds:
+            files[r["file_name"]]  # a file of blank lines is a file too
+        if k in kinds and r["line"].strip():
             files[r["file_name"]].append((r["line_no"], next(csv.reader([r["line"]]))))
     report = []
     for name in sorted(files):

@@ -47,7 +47,7 @@ def test_normalising_fixes_cascade(spark):
 
 
 def test_summary_counts_match_brute_force(spark, sf001):
-    from conftest import data_root
+    from stored_tables import data_root
     base = f"{data_root()}/sf0.01"
     db = A.store(spark, base)
     got = {(r.rule, r.table_name): r.n_violations for r in A.store_summary(db).collect()}

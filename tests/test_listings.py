@@ -109,5 +109,15 @@ def test_stream_equals_batch_across_restarts(spark, sf001):
     want = L.extract_listings(pages)
     assert got.count() == want.count() == again.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert S.read_log(spark, out).count() == want.count()
-    assert S.read_rejects(spark, out).count() == L.page_rejects(pages).count()
+    log = S.log_folder(spark, out, ckpt)
+    assert S.read_log(spark, log).count() == want.count()
+    assert S.read_rejects(spark, log).count() == L.page_rejects(pages).count()
+
+
+def test_nested_elements_with_equal_text():
+    """Made-up pages: the inner element closes, or both are left open, while their texts are equal."""
+    from strata.sources.html_elements import Selector, element_texts
+    span = [Selector("span")]
+    assert element_texts("<span><span>a</span>b</span>c", span) == [["ab", "a"]]
+    assert element_texts("<div><span><span>a</div>b", span) == [["a", "a"]]
+    assert element_texts("<span><b><span></b>x</span>y", span) == [["x", ""]]

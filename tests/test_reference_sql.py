@@ -28,7 +28,7 @@ def connections():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job", cases())
 def test_job_matches_reference_sql(spark, connections, folder, module, job):
-    from conftest import data_root
+    from stored_tables import data_root
     base = f"{data_root()}/{folder}"
     if base not in connections:
         connections[base] = duck(base)
