@@ -205,7 +205,8 @@ def _decode_rows(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterat
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             lists = part.column("token_ids")
-            decoded = pa.array([b"".join(map(token, x.as_py() or ())) for x in lists], pa.binary())
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            decoded = pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, decoded],
                                              names=["doc_id", "token_ids", "decoded"])
 
