@@ -12,13 +12,13 @@ def fill_from_peers(df: DataFrame, group_key: Column, order_col: str, value_col:
     the same group whose value is not NULL; the row count stays the same.
 
     The donor per group is found by an aggregation (partially combined before the
-    shuffle, so a group holding a large share of rows costs no more than any other),
-    then joined back; the join is one row per group on the right.
+    shuffle, so a group holding a large share of rows costs no more than any other).
+    Only rows that lack a value are joined to it; all others stay where they are.
     """
-    keyed = df.withColumn("_fill_key", group_key)
-    donors = (keyed.where(F.col(value_col).isNotNull())
-              .groupBy("_fill_key")
+    donors = (df.where(F.col(value_col).isNotNull())
+              .groupBy(group_key.alias("_fill_key"))
               .agg(F.min_by(value_col, order_col).alias(donor_col)))
-    return (keyed.join(donors, "_fill_key", "left")
-            .withColumn(value_col, F.coalesce(F.col(value_col), F.col(donor_col)))
-            .drop("_fill_key", donor_col))
+    lacking = df.where(F.col(value_col).isNull()).withColumn("_fill_key", group_key)
+    filled = (lacking.join(donors, "_fill_key", "left")
+              .withColumn(value_col, F.col(donor_col)).select(df.columns))
+    return df.where(F.col(value_col).isNotNull()).unionByName(filled)

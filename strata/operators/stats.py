@@ -26,33 +26,42 @@ def pearson(x: str, y: str) -> Column:
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
+def _pair(a: str, b: str) -> str:
+    return "\u0001".join(sorted((a, b)))
+
+
+def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row with the correlation of each pair, from one aggregation."""
+    names = {_pair(a, b): sorted((a, b)) for a, b in pairs}
+    used = sorted({c for pair in pairs for c in pair})
+    return df.select(*[F.col(c).cast("double").alias(c) for c in used]).agg(
+        *[pearson(a, b).cast("double").alias(name) for name, (a, b) in names.items()])
+
+
+def _as_rows(wide: DataFrame, rows: list[Column]) -> DataFrame:
+    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+
 def corr_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Every ordered pair (var_a, var_b, r) of ``cols``, diagonal included, from a
-    single aggregation over the upper triangle; the lower triangle is mirrored."""
-    cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(pearson(a, b).cast("double").alias(f"{a}\u0001{b}"))
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            pairs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                  F.col(f"`{a}\u0001{b}`").alias("r")))
-            if a != b:
-                pairs.append(F.struct(F.lit(b).alias("var_a"), F.lit(a).alias("var_b"),
-                                      F.col(f"`{a}\u0001{b}`").alias("r")))
-    return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    """Every ordered pair (var_a, var_b, r) of ``cols``, diagonal included; r(a, b) is
+    computed once for both orders."""
+    pairs = [(a, b) for a in cols for b in cols]
+    return _as_rows(_correlations(df, pairs), [
+        F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"`{_pair(a, b)}`").alias("r"))
+        for a, b in pairs])
+
+
+def corr_with(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
+    """(variable, r) of each of ``cols`` with ``target``; no other pair is computed."""
+    return _as_rows(_correlations(df, [(c, target) for c in cols]), [
+        F.struct(F.lit(c).alias("variable"), F.col(f"`{_pair(c, target)}`").alias("r")) for c in cols])
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The correlation matrix: one row per variable, one double column per variable."""
-    long = corr_long(df, cols)
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("var_a"))
-    return (long.groupBy("var_a").pivot("var_b", list(cols)).agg(F.first("r"))
-            .withColumn("_o", order).orderBy("_o")
-            .select(F.col("var_a").alias("variable"), *cols))
+    return _as_rows(_correlations(df, [(a, b) for a in cols for b in cols]), [
+        F.struct(F.lit(a).alias("variable"), *[F.col(f"`{_pair(a, b)}`").alias(b) for b in cols])
+        for a in cols])
 
 
 def t_quantile(p: float, df: float) -> float:

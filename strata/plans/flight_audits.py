@@ -2,15 +2,15 @@
 
 The tables were exported without their constraints, so every declared rule is
 checked here as a set-based query returning violation rows (empty means valid).
-Matching of codes, ids and names is exact. Airports is a small fixed dimension and
-is broadcast behind a row-count check; the larger joins (flights to reservations,
+Matching of codes, ids and names is exact. Airports is small, so Spark
+broadcasts it by its size; the larger joins (flights to reservations,
 reservations to passengers) are shuffle joins that adaptive execution can split
 when a key is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import minutes_between, whole_number
@@ -193,31 +193,37 @@ def leg_neighbours_report(flights: DataFrame) -> DataFrame:
         minutes_between("arrival_time", "next_departure_time").alias("gap_after_minutes"))
 
 
-def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES,
-                 legs: DataFrame | None = None) -> DataFrame:
-    """Flights leaving under ``min_gap`` minutes after, or from elsewhere than, the
-    aircraft's previous arrival. The first leg is exempt. ``legs`` may pass in an
-    already computed ``leg_neighbours(flights)``."""
-    n = (legs if legs is not None else leg_neighbours(flights)) \
-        .where(F.col("prev_flight_id").isNotNull())
+def _previous_leg_rules(min_gap: float) -> tuple[Column, Column, Column]:
+    """Minutes since the previous arrival, whether they are too few, and whether the airports differ."""
     gap = minutes_between("prev_arrival_time", "departure_time")
-    return (n.select("flight_id", "aircraft_id", "prev_flight_id", gap.alias("gap_minutes"),
-                     (gap < min_gap).alias("short_gap"),
-                     (F.col("source_airport") != F.col("prev_dest_airport")).alias("wrong_airport"))
+    return gap, gap < min_gap, F.col("source_airport") != F.col("prev_dest_airport")
+
+
+def _next_leg_rules(min_gap: float, next_time: str) -> tuple[Column, Column, Column]:
+    """The same for the next leg, up to its ``next_time``."""
+    gap = minutes_between("arrival_time", f"next_{next_time}")
+    return gap, gap < min_gap, F.col("next_source_airport") != F.col("dest_airport")
+
+
+def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES) -> DataFrame:
+    """Flights leaving under ``min_gap`` minutes after, or from elsewhere than, the
+    aircraft's previous arrival. The first leg is exempt."""
+    gap, short, wrong = _previous_leg_rules(min_gap)
+    return (leg_neighbours(flights).where(F.col("prev_flight_id").isNotNull())
+            .select("flight_id", "aircraft_id", "prev_flight_id", gap.alias("gap_minutes"),
+                    short.alias("short_gap"), wrong.alias("wrong_airport"))
             .where(F.col("short_gap") | F.col("wrong_airport")))
 
 
 def next_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES,
-             next_time: str = "arrival_time", legs: DataFrame | None = None) -> DataFrame:
+             next_time: str = "arrival_time") -> DataFrame:
     """Flights whose aircraft's next leg starts elsewhere, or whose next leg's
     ``next_time`` (arrival by default, as the rule is stated) is under ``min_gap``
     minutes after this arrival. The last leg is exempt."""
-    n = (legs if legs is not None else leg_neighbours(flights)) \
-        .where(F.col("next_flight_id").isNotNull())
-    gap = minutes_between("arrival_time", f"next_{next_time}")
-    return (n.select("flight_id", "aircraft_id", "next_flight_id", gap.alias("gap_minutes"),
-                     (gap < min_gap).alias("short_gap"),
-                     (F.col("next_source_airport") != F.col("dest_airport")).alias("wrong_airport"))
+    gap, short, wrong = _next_leg_rules(min_gap, next_time)
+    return (leg_neighbours(flights).where(F.col("next_flight_id").isNotNull())
+            .select("flight_id", "aircraft_id", "next_flight_id", gap.alias("gap_minutes"),
+                    short.alias("short_gap"), wrong.alias("wrong_airport"))
             .where(F.col("short_gap") | F.col("wrong_airport")))
 
 
@@ -253,36 +259,68 @@ def delete_restrict(lines: DataFrame, reservations: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "flight_id", "n_reservations"))
 
 
+def _rule_counts(df: DataFrame, counts: dict[tuple[str, str], Column]) -> DataFrame:
+    """(rule, table_name, n_violations) of several rules, counted in one pass over ``df``."""
+    wide = df.agg(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(f"n{i}") for i, n in enumerate(counts.values())])
+    rows = [F.struct(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), F.col(f"n{i}").alias("n_violations"))
+            for i, (rule, table) in enumerate(counts)]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def _row_rules(df: DataFrame, table: str) -> DataFrame:
+    """Violations of the rules that need one row alone."""
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
+    return _rule_counts(df, {("not_null", table): nulls}
+                        | {(rule, table): F.count_if(~test) for rule, test in declared_checks().get(table, {}).items()}
+                        | {(f"max_length_{c}", table): F.count_if(F.length(c) > n) for c, n in TEXT_LIMITS[table].items()})
+
+
+def _flight_references(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Flights whose airports or aircraft are not stored, by reference."""
+    parents = {"source_airport": (airports, "airport_code", "source_airport"),
+               "dest_airport": (airports, "airport_code", "dest_airport"),
+               "aircraft_id": (aircraft, "aircraft_id", "aircraft")}
+    joined, counts = flights.select(*parents), {}
+    for column, (parent, key, name) in parents.items():
+        known = parent.select(F.col(key).alias(column)).distinct().withColumn(f"_{name}", F.lit(True))
+        joined = joined.join(known, column, "left")
+        counts[f"foreign_key_{name}", "flights"] = F.count_if(F.col(column).isNotNull() & F.col(f"_{name}").isNull())
+    return _rule_counts(joined, counts)
+
+
 def store_summary(db: dict[str, DataFrame]) -> DataFrame:
-    """Violations of every declared constraint and rule, counted per rule and table."""
+    """Violations of every declared constraint and rule, counted per rule and table (0 included).
+
+    ``unique_key`` counts key values held by several rows, ``passenger_name`` passenger ids, all other
+    rules rows. Rules that read the same rows share a pass, and reservations are first
+    summed up by flight and by passenger.
+    """
     f, a, r = db["flights"], db["aircraft"], db["reservations"]
-    # Both leg rules read the same neighbour frame, so Spark can share its shuffles.
+    n_rows, booked = F.count(F.lit(1)), F.col("n_bookings")
+    per_flight, per_passenger = bookings(r), passenger_name_counts(r)
+    seats = (f.select("flight_id", "aircraft_id").join(a.select("aircraft_id", "seating_capacity"), "aircraft_id")
+             .join(per_flight, "flight_id", "left"))
+    known = db["passengers"].select("passenger_id").distinct().withColumn("_known", F.lit(True))
     legs = leg_neighbours(f)
-
-    def counted(df: DataFrame, rule: str, table: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_violations")).select(
-            F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), "n_violations")
-
-    parts = [
-        not_null(db).groupBy(F.lit("not_null").alias("rule"), "table_name")
-        .agg(F.sum("n_null").alias("n_violations")),
-        unique_keys(db).groupBy(F.lit("unique_key").alias("rule"), "table_name")
-        .agg(F.sum("n").alias("n_violations")),
-        checks(db).groupBy("rule", "table_name").agg(F.count(F.lit(1)).alias("n_violations")),
-        text_lengths(db).groupBy(F.concat(F.lit("max_length_"), F.col("column_name")).alias("rule"),
-                                 "table_name").agg(F.count(F.lit(1)).alias("n_violations")),
-        foreign_keys(db).groupBy(F.concat(F.lit("foreign_key_"), F.col("fk")).alias("rule"),
-                                 "table_name").agg(F.count(F.lit(1)).alias("n_violations")),
-        counted(international(f, db["airports"]), "international", "flights"),
-        counted(airline_match(f, a), "airline_match", "flights"),
-        counted(flight_capacity(f, a, r), "flight_capacity", "flights"),
-        counted(reservation_capacity(f, a, r), "reservation_capacity", "reservations"),
-        counted(previous_leg(f, legs=legs), "previous_leg", "flights"),
-        counted(next_leg(f, legs=legs), "next_leg", "flights"),
-        counted(passenger_name(r), "passenger_name", "reservations"),
-    ]
-    return _union([p.select("rule", "table_name", F.col("n_violations").cast("bigint"))
-                   for p in parts])
+    before, after = _previous_leg_rules(MIN_TURNAROUND_MINUTES), _next_leg_rules(MIN_TURNAROUND_MINUTES, "arrival_time")
+    return _union([
+        *[_row_rules(db[t], t) for t in FLIGHT_STORE],
+        *[_rule_counts(duplicate_keys(db[t], t, PRIMARY_KEYS[t]), {("unique_key", t): n_rows}) for t in FLIGHT_STORE],
+        _flight_references(f, db["airports"], a),
+        _rule_counts(per_flight.where("flight_id is not null").join(f, "flight_id", "left_anti"),
+                     {("foreign_key_flight", "reservations"): F.sum("n_bookings")}),
+        _rule_counts(per_passenger.join(known, "passenger_id", "left"), {
+            ("foreign_key_passenger", "reservations"): F.sum(F.when(
+                F.col("passenger_id").isNotNull() & F.col("_known").isNull(), F.col("n_reservations"))),
+            ("passenger_name", "reservations"): F.count_if(F.col("n_names") > 1)}),
+        _rule_counts(international(f, db["airports"]), {("international", "flights"): n_rows}),
+        _rule_counts(airline_match(f, a), {("airline_match", "flights"): n_rows}),
+        _rule_counts(seats, {
+            ("flight_capacity", "flights"): F.count_if(F.coalesce(booked, F.lit(0)) > F.col("seating_capacity")),
+            ("reservation_capacity", "reservations"): F.count_if(booked > F.col("seating_capacity"))}),
+        _rule_counts(legs, {("previous_leg", "flights"): F.count_if(before[1] | before[2]),
+                            ("next_leg", "flights"): F.count_if(after[1] | after[2])}),
+    ])
 
 
 def store(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ flag, and removal of sales entered twice.
 Text comparisons (parcel ids, addresses, legal references, the vacancy flag)
 ignore letter case and trailing spaces. A parcel sells many times, so every
 per-parcel step is an aggregation (combined before the shuffle) joined back, and
-de-duplication keeps the lowest id per business key with a ``min_by`` aggregate
+de-duplication finds the lowest id per business key with an aggregate
 rather than a window, so no single key's rows have to meet in one task.
 """
 
@@ -105,13 +105,10 @@ def _survivors(housing: DataFrame) -> DataFrame:
     """The lowest-UniqueID sale of each business key, with the filled address kept
     beside the stored row as ``_filled``."""
     filled = fill_addresses(housing.withColumn("_stored_address", F.col(ADDRESS)))
-    keyed = _business_key(filled)
-    stored = [c if c != ADDRESS else "_stored_address" for c in STORED_COLUMNS]
-    row = F.struct(*[F.col(c).alias(c) for c in stored], F.col(ADDRESS).alias("_filled"))
-    best = keyed.groupBy(*KEY_COLUMNS).agg(F.min_by(row, F.col("UniqueID")).alias("_row"))
-    return best.select(
-        *[F.col("_row").getField(s).alias(c) for s, c in zip(stored, STORED_COLUMNS)],
-        F.col("_row._filled").alias("_filled"))
+    # Only ids and keys are aggregated; whole rows follow by their id.
+    first = _business_key(filled).groupBy(*KEY_COLUMNS).agg(F.min("UniqueID").alias("UniqueID"))
+    stored = [F.col("_stored_address" if c == ADDRESS else c).alias(c) for c in STORED_COLUMNS]
+    return filled.join(first, "UniqueID", "left_semi").select(*stored, F.col(ADDRESS).alias("_filled"))
 
 
 def remove_duplicates(housing: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ last all-digit token of the release text. Statistics run on the cleaned films.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from strata.functions.columns import last_digit_token
-from strata.operators.stats import corr_long, corr_matrix, t_quantile
+from strata.operators.stats import corr_long, corr_matrix, corr_with, t_quantile
 from strata.sources.tables import Tables
 
 TRUNCATED = ["budget", "gross", "votes", "runtime"]
@@ -76,8 +76,7 @@ def corr_pairs(movies: DataFrame) -> DataFrame:
 
 
 def corr_with_gross(movies: DataFrame) -> DataFrame:
-    return (corr_long(clean(movies), VARIABLES).where(F.col("var_b") == "gross")
-            .select(F.col("var_a").alias("variable"), "r").orderBy(F.desc("r")))
+    return corr_with(clean(movies), VARIABLES, "gross").orderBy(F.desc("r"))
 
 
 def _fit_stats(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -136,17 +135,16 @@ def regression_band(spark: SparkSession, df: DataFrame, x: str = "budget", y: st
 def scatter_grid(df: DataFrame, x: str = "budget", y: str = "gross", bins: int = 20) -> DataFrame:
     """Counts of films on a ``bins`` x ``bins`` grid of equal-width bins between the
     minimum and maximum of each axis (the maximum falls in the last bin)."""
-    bounds = df.agg(F.min(x).alias("xmin"), F.max(x).alias("xmax"),
-                    F.min(y).alias("ymin"), F.max(y).alias("ymax"))
+    bounds = df.agg(F.struct(F.min(x).alias("xmin"), F.max(x).alias("xmax"),
+                             F.min(y).alias("ymin"), F.max(y).alias("ymax"))).scalar()
 
-    def bin_of(c: str, lo: str, hi: str):
-        lo_v = bounds.select(lo).scalar()
-        hi_v = bounds.select(hi).scalar()
-        raw = F.floor((F.col(c) - lo_v).cast("double") / (hi_v - lo_v).cast("double") * bins)
-        return F.when(hi_v == lo_v, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
+    def bin_of(c: str, lo: Column, hi: Column) -> Column:
+        raw = F.floor((F.col(c) - lo).cast("double") / (hi - lo).cast("double") * bins)
+        return F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
 
-    return (df.select(bin_of(x, "xmin", "xmax").alias("x_bin"),
-                      bin_of(y, "ymin", "ymax").alias("y_bin"))
+    return (df.select(x, y, bounds.alias("_b"))
+            .select(bin_of(x, F.col("_b.xmin"), F.col("_b.xmax")).alias("x_bin"),
+                    bin_of(y, F.col("_b.ymin"), F.col("_b.ymax")).alias("y_bin"))
             .groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n")))
 
 
