@@ -24,6 +24,8 @@ LEAST_SCORE = -0.5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WORDS = 5
+# Marks for the ids of trusted texts: 2 ** 26 bits, so 8 MB go to every task whatever the corpus.
+ID_BITS = 26
 
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -78,6 +80,23 @@ def gram_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def texts_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents whose doc_id is among ``ids``.
+
+    A bitmap of hashed ids first drops nearly all other texts where they lie, so that the exact
+    join, which may have to shuffle its texts, gets few that it does not need.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << ID_BITS)) + 1
+    marks = (ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = documents.select("doc_id", "text").join(
+        F.broadcast(marks), (F.bitmap_bucket_number(slot) == F.col("bucket"))
+        & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+    return likely.join(ids, "doc_id", "left_semi")
+
+
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """log(target / raw) of each bucket's probability. The raw distribution, as heavy as a thousandth of
     the target counts (at least one n-gram), smooths the target; without target texts all ratios are 0."""
@@ -145,9 +164,9 @@ def judge(documents: DataFrame, labels: DataFrame, least_score: float = LEAST_SC
     fewer than ``MIN_WORDS`` words, or when over ``MAX_REPEAT_PERCENT`` % of the words lie in
     repeated runs. Null and empty texts have no words and fail.
     """
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
+    trusted = labels.where("quality = 1").select("doc_id")
     raw = gram_counts(documents)
-    ratios = log_ratios(gram_counts(documents.select("doc_id", "text").join(trusted, "doc_id", "left_semi")), raw)
+    ratios = log_ratios(gram_counts(texts_with_ids(documents, trusted)), raw)
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def judge_rows(batches):
