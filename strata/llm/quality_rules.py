@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from strata.llm.shared_tables import stored
 from strata.llm.text_arrays import WordHashes, ngram_hashes, text_slices, whole_rows
 
 GRAM_BYTES = 4
@@ -83,8 +84,9 @@ def gram_counts(texts: DataFrame) -> np.ndarray:
 def texts_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, text) of the documents whose doc_id is among ``ids``.
 
-    A bitmap of hashed ids first drops nearly all other texts where they lie, so that the exact
-    join, which may have to shuffle its texts, gets few that it does not need.
+    A bitmap of hashed ids picks them where they lie, with a few strays that share a mark. An exact
+    join of ids alone finds the strays. They are stored, so Spark knows their size: while they are
+    few it sends them to the texts, and only beyond that does it shuffle texts.
     """
     slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << ID_BITS)) + 1
     marks = (ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
@@ -94,7 +96,8 @@ def texts_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     likely = documents.select("doc_id", "text").join(
         F.broadcast(marks), (F.bitmap_bucket_number(slot) == F.col("bucket"))
         & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
-    return likely.join(ids, "doc_id", "left_semi")
+    strays = stored(likely.select("doc_id").join(ids, "doc_id", "left_anti"), "stray-ids")
+    return likely.where("doc_id is not null").join(strays, "doc_id", "left_anti")
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:

@@ -137,6 +137,15 @@ def test_quality_counts_and_verdict(spark, documents):
     assert quality_rules.without_low_quality(documents, labels).columns == documents.columns
 
 
+@pytest.mark.parametrize("bits", [3, 26])
+def test_texts_are_chosen_by_id_also_when_marks_are_shared(spark, documents, monkeypatch, bits):
+    monkeypatch.setattr(quality_rules, "ID_BITS", bits)
+    ids = spark.createDataFrame([(3,), (3,), (8,), (None,), (999,)], "doc_id int")
+    found = quality_rules.texts_with_ids(documents, ids)
+    expected = documents.select("doc_id", "text").where("doc_id in (3, 8)")
+    assert ordered(found.collect()) == ordered(expected.collect()) != []
+
+
 def test_encoding_equals_tiktoken_and_decodes_to_the_text(documents):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
