@@ -2,6 +2,7 @@
 
 * ``read_csv_inferred``: a CSV export with a header, types inferred (double-quote
   escaping, as spreadsheets write it).
+* ``read_csv_typed``: a CSV export of a stored table, with that table's declared types.
 * ``read_line_files``: raw loader files (one record per line) into the
   ``(file_name, line_no, line)`` layout the loaders read. Each file is read whole
   by one task and split into numbered lines, so file order is kept exactly; loader
@@ -24,15 +25,22 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", '"').option("escape", '"').csv(path))
 
 
+def read_csv_typed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows of the stored table ``name`` from a CSV export with a header. Empty fields are NULL; all
+    other text stays as it is, line breaks and outer spaces included, whatever it looks like."""
+    return (spark.read.schema(schema_of(name)).option("header", "true").option("multiLine", "true")
+            .option("lineSep", "\n").option("quote", '"').option("escape", '"').csv(path))
+
+
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) for every physical line of the files at ``path``
     (a folder, file or glob); ``file_name`` is the base name, ``line_no`` 1-based.
-    A final line break does not add an empty line."""
+    A line feed, a carriage return or both together end a line. A final line break does not
+    add an empty line, and an empty file has no lines."""
     whole = spark.read.text(path, wholetext=True)
-    named = whole.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
-                         .alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", r"\r?\n\z", "")
-    lines = named.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("i", "line"))
+    named = whole.select(F.col("_metadata.file_name").alias("file_name"), "value").where("value <> ''")
+    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+    lines = named.select("file_name", F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("i", "line"))
     return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
 
 

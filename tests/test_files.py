@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from strata.sources.files import create_empty_tables, read_csv_inferred, read_line_files
+from strata.sources.files import create_empty_tables, read_csv_inferred, read_csv_typed, read_line_files
 from strata.sources.tables import read_table, schema_of
 
 
@@ -20,6 +20,22 @@ def test_line_files_keep_order_and_blank_lines(spark):
                    ("b_002_airports.csv", 1, "AAA,Alpha,Xland,true")]
 
 
+def test_every_kind_of_line_break_ends_a_line(spark, tmp_path):
+    # Made-up loader files for the test.
+    (tmp_path / "a.csv").write_bytes(b"one\r\ntwo\rthree\n\n")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    (tmp_path / "blank.csv").write_bytes(b"\n")
+    got = sorted(map(tuple, read_line_files(spark, str(tmp_path)).collect()))
+    assert got == [("a.csv", 1, "one"), ("a.csv", 2, "two"), ("a.csv", 3, "three"), ("a.csv", 4, ""), ("blank.csv", 1, "")]
+
+
+def test_csv_typed_keeps_text_as_it_is(spark, tmp_path):
+    # A made-up passenger list with text that looks like other types.
+    (tmp_path / "p.csv").write_text('passenger_id,passenger_name\n007,NA\n1917, "x" \n"a\r\nb","say ""hi"", you "\n,null\n', newline="")
+    got = [tuple(r) for r in read_csv_typed(spark, str(tmp_path), "passengers").collect()]
+    assert got == [("007", "NA"), ("1917", ' "x" '), ("a\r\nb", 'say "hi", you '), (None, "null")]
+
+
 def test_csv_inferred(spark):
     folder = tempfile.mkdtemp(prefix="strata-csv-")
     with open(os.path.join(folder, "films.csv"), "w", encoding="utf-8") as f:

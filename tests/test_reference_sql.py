@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 
-MODULES = ["panel", "housing", "movies", "flight_audits", "flight_reports", "flight_changes"]
+MODULES = ["panel", "housing", "movies", "flight_audits", "flight_reports", "flight_changes", "flight_store"]
 
 
 def cases():
