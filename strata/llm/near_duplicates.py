@@ -12,7 +12,8 @@
    intersection. So a group of thousands of copies costs about one comparison for each copy.
    Large clusters are cut into blocks, and each pair of blocks is a task of its own.
 
-A pair at the threshold shares no band with probability (1 - 0.85 ** 5) ** 32, below 1e-8.
+A pair at 80 % similarity shares no band with probability (1 - 0.8 ** 5) ** 32, about three in a
+million; at 85 % it is below 1e-8.
 Equal sets are one node from the start. Node ids and shingles are 64-bit hashes.
 """
 
@@ -31,11 +32,11 @@ from strata.llm.text_arrays import WordHashes, distinct, mix, ngram_hashes, text
 
 SHINGLE_WORDS = 5
 PERCENT = 85
+# The lowest similarity the bands are laid out for; copies from here on are of no use for training.
+LEAST_PERCENT = 80
 BANDS, BAND_SAMPLES = 32, 5
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
-# At 85 % similarity more than 48 of 160 samples differ once in two million pairs, and each flips two bits at most.
-MAX_SKETCH_BITS = 96
 # Shingles in one block of a large cluster: what a task holds is two such blocks.
 BLOCK_SHINGLES = 3_000_000
 
@@ -81,6 +82,15 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def max_sketch_bits(percent: int) -> int:
+    """Bits in which the sketches of a pair with ``percent`` % similarity may differ.
+
+    Each differing sample flips two bits at most. At 85 % similarity more than 48 of the 160
+    samples differ once in two million pairs, at 80 % more than 59 once in four million.
+    """
+    return 2 * (48 if percent >= 85 else 59)
+
+
 def _sets(texts: list[bytes], hashes: WordHashes) -> list[np.ndarray]:
     words, starts = hashes.of_texts(texts, lambda text: text.lower().split())
     return [shingle_set(words[a:b]) for a, b in zip(starts[:-1], starts[1:])]
@@ -117,7 +127,7 @@ def confirmed_links(nodes: list[int], sets: list[np.ndarray], sketches: np.ndarr
         least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
         others = others[100 * least >= percent * most]
         differing = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        others = others[differing <= MAX_SKETCH_BITS]
+        others = others[differing <= max_sketch_bits(percent)]
         for at in range(0, len(others), 256):
             part = others[at:at + 256]
             together = np.concatenate([sets[j] for j in part])
@@ -182,11 +192,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable over links) and kept.
 
     Two documents are linked if their shingle sets have at least ``percent`` % in common
-    (85 or more; the bands are laid out for that). Null and empty texts have no shingles and
+    (``LEAST_PERCENT`` or more; the bands are laid out for that). Null and empty texts have no shingles and
     are linked with nothing. ``kept`` marks the document whose id names the component.
     """
-    if percent < PERCENT:
-        raise ValueError(f"the bands find similarities from {PERCENT} % on")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"the bands find similarities from {LEAST_PERCENT} % on")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              F.xxhash64("text").alias("text_key"))
     signed = stored(texts.mapInArrow(_signature_rows, _SIGNATURE), "signatures")
@@ -216,9 +226,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without those that another one of their group stands for, with all their columns.
 
-    Rows that share a doc_id stay or go together; rows without a doc_id stay.
+    Groups are linked from ``LEAST_PERCENT`` % similarity on. Rows that share a doc_id stay or
+    go together; rows without a doc_id stay.
     """
-    repeated = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+    repeated = near_duplicate_groups(documents, LEAST_PERCENT).where("not kept").select("doc_id").distinct()
     return documents.join(repeated, "doc_id", "left_anti").select(documents.columns)
 
 

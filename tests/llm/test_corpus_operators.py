@@ -113,6 +113,15 @@ def test_near_duplicates_equal_all_pairs(documents, monkeypatch, block):
     assert ordered(near_duplicates.near_duplicate_groups(documents).collect()) == ordered(expected)
 
 
+def test_copies_from_80_percent_on_are_dropped(spark):
+    """Made-up texts of 100 shingles: 89, 88 and 93 of them in common with the first make 80.2, 78.6 and 86.9 %."""
+    words = [f"w{i}" for i in range(104)]
+    rows = [(i, " ".join(words[:104 - n] + [f"x{i}{k}" for k in range(n)])) for i, n in enumerate([0, 11, 12, 7])]
+    docs = [spark.createDataFrame([rows[0], row], "doc_id long, text string") for row in rows[1:]]
+    assert [near_duplicates.without_near_duplicates(x).count() for x in docs] == [1, 2, 1]
+    assert [near_duplicates.near_duplicate_groups(x).where("kept").count() for x in docs] == [2, 2, 1]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(10, 40)] + [(7, 7), (5, 10)]
     found = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
