@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from strata.llm.text_arrays import WordHashes, crossing, distinct, ngram_hashes, split_words, text_slices, whole_rows
@@ -129,13 +129,13 @@ def _scores(batches: Iterator[pa.RecordBatch], weights: np.ndarray, bias: float)
         yield piece, logistic(bias + np.bincount(owners, weights[features], minlength=len(texts)))
 
 
-def score(documents: DataFrame, weights: DataFrame) -> DataFrame:
+def score(documents: DataFrame, weights: list[Row]) -> DataFrame:
     """(row, score) of every row of ``documents``; ``row`` holds all its columns. Null and empty texts get the bias alone.
 
-    The weights come to the driver: at most ``2 ** BITS`` numbers, whatever the corpus.
+    ``weights`` are the collected rows of ``fit``: at most ``2 ** BITS`` numbers, whatever the corpus.
     """
     dense, bias = np.zeros(1 << BITS), 0.0
-    for feature, weight in weights.collect():
+    for feature, weight in weights:
         if feature < 0:
             bias = weight
         else:
@@ -168,15 +168,20 @@ def score_documents(spark: SparkSession, documents: DataFrame, labels: DataFrame
 
     A null doc_id counts as not held out; repeated rows are scored each.
     """
-    weights = fit(learnable(documents, labels, "toxic"))
+    weights = fit(learnable(documents, labels, "toxic")).collect()
     return score(documents.select("doc_id", "text"), weights).select("row.doc_id", "score").select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``THRESHOLD``, with all their columns."""
-    weights = fit(learnable(documents, labels, "toxic"))
+    """The documents that score below ``THRESHOLD``, with all their columns.
+
+    Without a label to learn from nothing is known against any document, and all of them stay.
+    """
+    weights = fit(learnable(documents, labels, "toxic")).collect()
+    if not weights:
+        return documents
     return score(documents, weights).where(F.col("score") < THRESHOLD).select("row.*")
 
 

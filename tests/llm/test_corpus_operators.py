@@ -264,4 +264,11 @@ def test_empty_tables_give_empty_results(spark, documents):
                   web_archives.read_archives(web_archives.write_archives(pages, folder, "2024-01-01T00:00:00Z"))):
         assert frame.count() == 0
     assert decontamination.contamination(documents, items).where("contaminated").count() == 0
-    assert toxicity.without_toxic(documents, labels).count() == 0  # nothing is known, so every text scores 0.5
+
+
+def test_documents_stay_without_a_usable_toxic_label(spark, documents):
+    held_out = [(i, 1) for i in (r.doc_id for r in spark.range(40).select(F.col("id").alias("doc_id")).where(toxicity.held_out()).collect())]
+    assert held_out
+    for rows in ([], [(i, None) for i in range(40)], held_out):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert ordered(toxicity.without_toxic(documents, labels).collect()) == ordered(documents.collect())
