@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.llm.licence_texts import LICENCE_TEXTS
 from strata.llm.text_arrays import split_words, text_slices
 
-# A line that names a holder or a year, not one that speaks about "the above copyright notice".
+# A line that names a holder or a year, not one that speaks about "the above copyright notice"
+# nor item (c) of a list in the Apache and Mozilla licences.
 _COPYRIGHT_LINE = re.compile(
-    rb"^[^\w\n]*(?:copyright[ \t]*(?:\(c\)|\xc2\xa9|[0-9<\[]|by\b)|\(c\)|\xc2\xa9|all rights reserved)[^\n]*$", re.I | re.M)
+    rb"^[^\w\n]*(?:copyright[ \t]*(?:\(c\)|\xc2\xa9|[0-9<\[]|by\b)|\(c\)(?![ \t]+(?:you|under|the licenses|representations)\b)"
+    rb"|\xc2\xa9|all rights reserved)[^\n]*$", re.I | re.M)
 _LINE_MARKS = re.compile("‘|’|“|”|–|—|•| ".encode())
 
 # Spellings that licence matching treats as equal.

@@ -1,4 +1,11 @@
-"""Known licence texts by their short identifiers, without copyright lines."""
+"""Known licence texts by their short identifiers.
+
+Short licences stand here without copyright lines, alone and under their usual titles. The long
+ones lie complete in the folder ``licences``; a text that also exists as "or later" has the "only" name.
+"""
+
+import re
+from importlib.resources import files
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -30,8 +37,7 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-# Full texts, and the short statements that stand for a licence in a file of their own.
-LICENCE_TEXTS: list[tuple[str, str]] = [
+_SHORT_LICENCES = [
     ("MIT", f"""{_MIT_GRANT}, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 {_MIT_END}"""),
@@ -41,6 +47,39 @@ The above copyright notice and this permission notice shall be included in all c
     ("0BSD", f"{_ISC_GRANT}.\n{_ISC_END}"),
     ("BSD-2-Clause", f"{_BSD_GRANT}\n{_BSD_END}"),
     ("BSD-3-Clause", f"{_BSD_GRANT}\n{_BSD_THIRD}\n{_BSD_END}"),
+]
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)"],
+    "MIT-0": ["MIT No Attribution", "MIT No Attribution License", "MIT-0 License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD 0-Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License",
+                     'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+}
+_LONG_LICENCES = ["Apache-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only",
+                  "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _short_forms(name: str, text: str) -> list[tuple[str, str]]:
+    """The text with numbered and with bulleted conditions, each without a title and under every usual one."""
+    return [(name, f"{title}\n{body}") for body in (text, re.sub(r"^\d\. ", "", text, flags=re.M))
+            for title in ("", *_TITLES[name])]
+
+
+def _long_forms(name: str) -> list[tuple[str, str]]:
+    """The complete text, and the same without the advice on its use that follows the terms."""
+    text = (files("strata.llm") / "licences" / f"{name}.txt").read_text("utf-8")
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    return [(name, text), (name, terms + end), (name, terms)]
+
+
+# Full texts, and the short statements that stand for a licence in a file of their own.
+LICENCE_TEXTS: list[tuple[str, str]] = [
+    *(form for name, text in _SHORT_LICENCES for form in _short_forms(name, text)),
+    *(form for name in _LONG_LICENCES for form in _long_forms(name)),
     ("MIT", "Released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,6 +199,24 @@ def test_licences_match_across_spellings(spark):
     assert found == {1: ("MIT", False), 2: (None, False), 3: (None, True), 4: (None, True), 5: (None, True)}
 
 
+def test_complete_licence_files_are_known(spark):
+    """Licence files as projects hold them; the holders are made up for the test."""
+    texts = dict(reversed(licence_scan.LICENCE_TEXTS))
+    long = {name: (files("strata.llm") / "licences" / f"{name}.txt").read_text() for name in (
+        "Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0")}
+    rows = list(long.items())
+    rows += [(name, re.sub(r"(?<=\S)\n[ \t]*(?=\S)", " ", text)) for name, text in rows if name in ("Apache-2.0", "MPL-2.0")]
+    rows += [("Apache-2.0", long["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some Body"))]
+    rows += [(name, f"{title}\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n{texts[name].strip()}\n") for name, title in (
+        ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+        ("BSD-3-Clause", "BSD 3-Clause License"))]
+    rows += [("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", texts["BSD-3-Clause"])), (None, long["GPL-3.0-only"][:9000])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    known = licence_scan.known_digests(spark, licence_scan.LICENCE_TEXTS)
+    found = {r.doc_id: r.licence for r in licence_scan.licence_scan(docs, known).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_token_counts_equal_the_best_segmentation(documents):
     pick = random.Random(5)
     tokens = [bytes([i]) for i in range(256)] + sorted({"".join(pick.choices("abcdeé", k=pick.randint(2, 4))).encode() for _ in range(200)})
