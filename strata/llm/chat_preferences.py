@@ -7,15 +7,17 @@ All steps are built-in functions around one aggregation by pair.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 TURN_START, ROLE_END, TURN_END = "<|", "|>\n", "<|end|>\n"
 
 
-def _turns(side: str) -> Column:
+def _turns(side: str, gather: Callable[[Column], Column]) -> Column:
     """The turns of one side in order, as (role, text). Equal turn numbers are ordered by role and text."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    found = F.sort_array(F.collect_list(F.when(F.col("side") == side, turn)))
+    found = F.sort_array(gather(F.when(F.col("side") == side, turn)))
     return F.transform(found, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
 
 
@@ -34,11 +36,17 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     """One row per pair: pair_id, n_shared, prompt, chosen and rejected (arrays of text and learn).
 
     ``turns`` has pair_id, side (``chosen`` or ``rejected``; others are ignored), turn, role and text. Null roles
-    and texts are empty; rows without a pair_id form one pair. A repeated row is a repeated turn. A side that
-    ends within the shared turns has an empty completion.
+    and texts are empty. A repeated row is a repeated turn. A side that ends within the shared turns has an empty
+    completion. Nothing tells which rows without a pair_id belong together: each forms a pair of its own with one
+    side empty, and is not gathered with others, however many there are.
     """
-    sides = turns.where(F.col("side").isin("chosen", "rejected")).groupBy("pair_id").agg(
-        _turns("chosen").alias("a"), _turns("rejected").alias("b"))
+    used = turns.where(F.col("side").isin("chosen", "rejected"))
+    paired = used.where("pair_id is not null").groupBy("pair_id").agg(
+        _turns("chosen", F.collect_list).alias("a"), _turns("rejected", F.collect_list).alias("b"))
+    single = used.where("pair_id is null").select(
+        "pair_id", *(_turns(side, lambda turn: F.array_compact(F.array(turn))).alias(name)
+                     for side, name in (("chosen", "a"), ("rejected", "b"))))
+    sides = paired.unionByName(single)
     shorter = F.least(F.size("a"), F.size("b"))
     differing = F.filter(F.sequence(F.lit(0), shorter), lambda i: (i == shorter) | (F.get("a", i) != F.get("b", i)))
     shared = sides.withColumn("n_shared", F.array_min(differing))

@@ -252,6 +252,17 @@ def test_preferences_share_one_prompt(spark):
     assert (found[3].n_shared, found[3].prompt, len(found[3].chosen)) == (0, "", 2)
 
 
+def test_turns_without_a_pair_are_not_gathered(spark):
+    """Made-up chat turns, one of them repeated."""
+    rows = [(None, "chosen", 0, "user", "hi"), (None, "chosen", 0, "user", "hi"), (None, "rejected", 1, "assistant", "bad"),
+            (1, "chosen", 0, "user", "hi"), (1, "rejected", 0, "user", "hi")]
+    turns = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    found = chat_preferences.format_preferences(turns).collect()
+    said = [(r.pair_id, r.n_shared, r.prompt, "".join(x.text for x in r.chosen), "".join(x.text for x in r.rejected)) for r in found]
+    hi, bad = "<|user|>\nhi<|end|>\n", "<|assistant|>\nbad<|end|>\n"
+    assert ordered(said) == ordered([(1, 1, hi, "", ""), (None, 0, "", hi, ""), (None, 0, "", hi, ""), (None, 0, "", "", bad)])
+
+
 def test_classifiers_learn_from_marked_texts(spark):
     """Made-up rows: one word marks the bad texts; symbols spoil the low-quality ones."""
     pick = random.Random(9)
