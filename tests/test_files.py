@@ -1,8 +1,12 @@
 """File sources: raw loader files to numbered lines, CSV with inferred types, empty tables."""
 
 import os
+import random
+import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from strata.sources.files import create_empty_tables, read_csv_inferred, read_csv_typed, read_line_files
 from strata.sources.tables import read_table, schema_of
 
@@ -29,6 +33,26 @@ def test_every_kind_of_line_break_ends_a_line(spark, tmp_path):
     assert got == [("a.csv", 1, "one"), ("a.csv", 2, "two"), ("a.csv", 3, "three"), ("a.csv", 4, ""), ("blank.csv", 1, "")]
 
 
+def test_blocks_of_one_file_are_numbered_through(spark, tmp_path):
+    # Made-up lines with mixed line breaks, cut into blocks at every place.
+    pick = random.Random(4)
+    text = "".join(pick.choice(["", "a", "bé", "long line"]) + pick.choice(["\n", "\r\n", "\r", "\n\n"]) for _ in range(60)) + "end"
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    expected = [("a.csv", i, line) for i, line in enumerate(re.split("\r\n|\r|\n", text), 1)]
+    options = {"spark.sql.files.maxPartitionBytes": None, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for size in (7, 10, 101):
+            for name, value in options.items():
+                spark.conf.set(name, value or str(size))
+            got = read_line_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+            assert sorted(tuple(r)[:3] for r in got) == expected
+            assert len({r.task for r in got}) > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_csv_typed_keeps_text_as_it_is(spark, tmp_path):
     # A made-up passenger list with text that looks like other types.
     (tmp_path / "p.csv").write_text('passenger_id,passenger_name\n007,NA\n1917, "x" \n"a\r\nb","say ""hi"", you "\n,null\n', newline="")
