@@ -21,10 +21,11 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -58,8 +59,7 @@ class TokenizerPair:
         ranks = {bytes(map(byte_of.__getitem__, token)): i
                  for token, i in json.loads(byte_level)["model"]["vocab"].items()}
         self._fast = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._patient = tokenizers.Tokenizer.from_str(byte_level)
-        self._patient.encode_special_tokens = True
+        self._byte_level = byte_level
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = map(self._pieces.id_to_piece, range(self._pieces.get_piece_size()))
         second = [bytes([int(name[3:5], 16)]) if self._pieces.is_byte(i) else name.replace("▁", " ").encode()
@@ -69,6 +69,12 @@ class TokenizerPair:
             first[i] = token
         self.token_bytes = first, second
 
+    @cached_property
+    def _patient(self) -> tokenizers.Tokenizer:
+        found = tokenizers.Tokenizer.from_str(self._byte_level)
+        found.encode_special_tokens = True
+        return found
+
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of both sides; none if the tokens of a side do not give back a space and the text."""
         found = [], []
@@ -93,13 +99,20 @@ class TokenizerPair:
 tokenizer_pair = lru_cache(maxsize=1)(TokenizerPair)
 
 
+def id_type(n_tokens: int) -> type:
+    """Token ids are stored as bytes of this type."""
+    return np.uint16 if n_tokens <= 1 << 16 else np.uint32
+
+
 def _token_rows(batches: Iterable[pa.RecordBatch], files: tuple[str, bytes]) -> Iterator[pa.RecordBatch]:
     pair = tokenizer_pair(*files)
     for piece, texts in text_slices(batches):
-        sides = zip(*(pair.encode(text.decode()) for text in texts))
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("row"), piece.column("doc_id"), *(pa.array(side, pa.list_(pa.int32())) for side in sides)],
-            names=["row", "doc_id", "a", "b"])
+        sides = ([], [])
+        for text in texts:
+            for side, ids, known in zip(sides, pair.encode(text.decode()), pair.token_bytes):
+                side.append(np.array(ids, id_type(len(known))).tobytes())
+        yield pa.RecordBatch.from_arrays([piece.column("row"), piece.column("doc_id"), *map(pa.array, sides)],
+                                         names=["row", "doc_id", "a", "b"])
 
 
 @dataclass
@@ -142,16 +155,17 @@ class Aligned:
 def _aligned(batches: Iterable[pa.RecordBatch], lengths: tuple[np.ndarray, np.ndarray]
              ) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     """Pieces of the token table, each of bounded size or one text."""
+    types = [np.dtype(id_type(len(size))) for size in lengths]
     for batch in batches:
-        upto = np.cumsum(batch.column("a").value_lengths().to_numpy(), dtype=np.int64)
+        n_tokens = [pc.binary_length(batch.column(name)).to_numpy() // kind.itemsize for name, kind in zip("ab", types)]
+        upto = np.cumsum(n_tokens[0], dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = upto[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(upto, before + SLICE_TOKENS, side="right")))
             piece = batch.slice(start, stop - start)
-            sides = [piece.column(name) for name in "ab"]
-            ids = tuple(side.flatten().to_numpy() for side in sides)
-            yield piece, Aligned(tuple(side.value_lengths().to_numpy().astype(np.int64) for side in sides), ids,
+            ids = tuple(np.frombuffer(b"".join(piece.column(name).to_pylist()), kind) for name, kind in zip("ab", types))
+            yield piece, Aligned(tuple(n[start:stop].astype(np.int64) for n in n_tokens), ids,
                                  tuple(np.cumsum(size[mine]) for size, mine in zip(lengths, ids)))
             start = stop
 
@@ -267,7 +281,7 @@ def align_tokens(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     its own, also without a doc_id or with a repeated one. Long texts are encoded in stretches.
     """
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    tokens = stored(rows.mapInArrow(partial(_token_rows, files=files), "row long, doc_id long, a array<int>, b array<int>"),
+    tokens = stored(rows.mapInArrow(partial(_token_rows, files=files), "row long, doc_id long, a binary, b binary"),
                     "tokens")
     lengths = tuple(np.array([len(token) for token in side]) for side in tokenizer_pair(*files).token_bytes)
     pairs = stored(tokens.mapInArrow(partial(_pair_rows, lengths=lengths), "pair long").distinct(), "token-pairs")
