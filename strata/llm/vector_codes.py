@@ -29,10 +29,11 @@ ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
 # Side of a grid cell, in units of 1 / SCALE.
-CELL = 64
-# Cells that a task remembers for each part, and (cell or part, entry) pairs measured at once.
+CELL = 32
+# Cells that a task remembers for each part, cells looked at together, and (part, entry) pairs measured at once.
 MAX_CELLS = 50_000
-BLOCK_PAIRS = 1 << 20
+CELL_BLOCK = 128
+BLOCK_PAIRS = 1 << 16
 
 
 class GridCells:
@@ -44,14 +45,16 @@ class GridCells:
 
     def _remember(self, cells: np.ndarray) -> None:
         """Find the entries that are not farther than another one all over the cell."""
-        for at in range(0, len(cells), max(1, BLOCK_PAIRS // len(self.codebook))):
-            block = cells[at:at + max(1, BLOCK_PAIRS // len(self.codebook))]
-            least, most = (np.zeros((len(block), len(self.codebook))) for _ in range(2))
-            for low, entry in zip((block * CELL).T, self.codebook.T):
-                below = (low[:, None] - entry).astype(np.float64)  # from the entry up to the cell, and to its far side
-                above = below + (CELL - 1)
-                most += np.maximum(np.abs(below), np.abs(above)) ** 2
-                least += np.maximum(np.maximum(below, -above), 0) ** 2
+        entries = self.codebook.T.astype(np.float64)
+        for at in range(0, len(cells), CELL_BLOCK):
+            block = cells[at:at + CELL_BLOCK]
+            least, most = np.zeros((2, len(block), entries.shape[1]))
+            for middle, entry in zip((block * CELL + (CELL - 1) / 2).T, entries):
+                away = np.abs(middle[:, None] - entry)  # from the middle of the cell
+                far = away + (CELL - 1) / 2
+                most += np.multiply(far, far, out=far)
+                near = np.maximum(np.subtract(away, (CELL - 1) / 2, out=away), 0, out=away)
+                least += np.multiply(near, near, out=near)
             possible = least <= most.min(axis=1, keepdims=True)
             for cell, row in zip(block, possible):
                 self.candidates[cell.tobytes()] = np.flatnonzero(row)
@@ -142,7 +145,7 @@ def fit_codebooks(vectors: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
         return np.zeros((PARTS, 0, 0), np.int64)
     books = np.array([row.vector for row in first], np.int64).reshape(len(first), PARTS, -1).transpose(1, 0, 2).copy()
     largest = vectors.agg(F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()[0]
-    if books.shape[2] * (2 * largest + CELL) ** 2 >= 1 << 53:
+    if books.shape[2] * (2 * largest + CELL) ** 2 >= 1 << 51:
         raise ValueError(f"vector components up to {largest / SCALE} are too large for exact distances")
     for _ in range(rounds):
         width = range(books.shape[2])
