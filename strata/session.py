@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions.
@@ -56,3 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/strata-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to a fresh folder below the checkpoint root and read it back, which cuts its lineage."""
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

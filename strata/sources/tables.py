@@ -7,6 +7,8 @@ reach the scan as pushed filters.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,6 +74,23 @@ def content_key(frame: DataFrame) -> str:
     return f"{n}:{total}"
 
 
+def source_key(frame: DataFrame) -> str:
+    """A short text that changes with the files ``frame`` is read from (names, sizes and times); its content if there are none.
+
+    No row of the files is read.
+    """
+    paths = sorted(frame.inputFiles())
+    if not paths:
+        return content_key(frame)
+    context = frame.sparkSession.sparkContext
+    found = []
+    for path in paths:
+        path = context._jvm.org.apache.hadoop.fs.Path(path)
+        status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).deaths``."""
 

@@ -5,8 +5,11 @@ replay too)."""
 import datetime as dt
 import tempfile
 
+import pytest
+
 from flight_store_model import Store, replay
 from strata.plans import flight_audits as A
+from strata.plans import change_verdicts as V
 from strata.plans import flight_changes as C
 from strata.plans import flight_reports as R
 from strata.sources.tables import schema_of
@@ -151,40 +154,58 @@ def test_airport_and_aircraft_batches(spark):
     assert [g[2] for g in got] == [True, False, False, False, True, False, False]
 
 
-def test_stopped_run_resumes_without_reapplying(spark, monkeypatch):
+def test_stopped_run_goes_on_from_its_last_round(spark, monkeypatch):
     d = db(spark)
-    files = [("s_001_airports.csv", ["DDD,Delta,Zland,true"]),
-             ("s_002_aircraft.csv", ["P3,AIR3,M,4"]),
-             ("s_003_airports.csv", ["EEE,Eps,Zland,false"]),
-             ("s_004_airports.csv", ["DDD,Again,Zland,true"])]
+    # Each file is undone by the one before it, so every round puts one verdict right.
+    files = [(f"s_{i:03}_airports.csv", [f"{a},One,Zland,true", f"{b},Two,Zland,true"])
+             for i, (a, b) in enumerate(zip(["DDD", "EEE", "FFF", "GGG", "HHH"], ["EEE", "FFF", "GGG", "HHH", "III"]))]
     lines = lines_df(spark, files)
-    kinds = ("airports", "aircraft")
     run_dir = tempfile.mkdtemp(prefix="strata-load-")
-    calls = []
-    real = dict(C.RULES_BY_KIND)
+    rounds = []
+    real = V.Assumption.broken_rules
 
-    def stop_at_third(state, file_lines):
-        calls.append(1)
-        if len(calls) == 2:  # the second airport file is the third file of the run
+    def stop_at_third(assumed):
+        rounds.append(1)
+        if len(rounds) == 3:
             raise RuntimeError("stopped")
-        return real["airports"](state, file_lines)
-
-    monkeypatch.setitem(C.RULES_BY_KIND, "airports", stop_at_third)
-    try:
-        C.apply_files(spark, d, lines, list(kinds), run_dir)
-    except Exception:
-        pass
-    monkeypatch.setitem(C.RULES_BY_KIND, "airports", real["airports"])
-    seen = []
-    monkeypatch.setitem(C.RULES_BY_KIND, "airports",
-                        lambda s, l: seen.append(1) or real["airports"](s, l))
-    tables, report = C.run_and_publish(spark, d, lines, kinds, run_dir)
-    assert len(seen) == 2  # only the third and fourth files are decided again
-    assert [(r.file_name, r.accepted) for r in report.collect()] == [
-        ("s_001_airports.csv", True), ("s_002_aircraft.csv", True),
-        ("s_003_airports.csv", True), ("s_004_airports.csv", False)]
+        return real(assumed)
+
+    monkeypatch.setattr(V.Assumption, "broken_rules", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        C.run_and_publish(spark, d, lines, ("airports",), run_dir)
+    tables, report = C.run_and_publish(spark, d, lines, ("airports",), run_dir)
+    resumed = len(rounds) - 3
+    assert [r.accepted for r in report.collect()] == [True, False, True, False, True]
+    rounds[:] = [1] * 3
+    C.run_and_publish(spark, d, lines, ("airports",), tempfile.mkdtemp(prefix="strata-load-"))
+    assert resumed == len(rounds) - 3 - 2
+    C.run_and_publish(spark, d, lines, ("airports",), run_dir)
+    assert len(rounds) - 3 == resumed + 2  # nothing is left to decide
     assert sorted(r.airport_code for r in tables["airports"].collect()) == \
-        ["AAA", "BBB", "CCC", "DDD", "EEE"]
+        ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "GGG", "HHH", "III"]
+
+
+def test_later_files_meet_the_tables_that_earlier_runs_left(spark):
+    """Made-up files of all kinds that build on each other, given in two deliveries and at once."""
+    d = db(spark)
+    first = [("m_001_airports.csv", ["DDD,Delta,Xland,true"]), ("m_002_aircraft.csv", ["P9,AIR9,M,1"]),
+             ("m_003_flights.csv", ["CREATE,50,AIR9,AAA,DDD,2026-05-01 10:00:00,2026-05-01 11:00:00,P9"])]
+    later = [("m_004_reservations.csv", ["CREATE,50,n1,New", "create,50,n2,Newer", "DELETE,50,n1,New"]),
+             ("m_005_flights.csv", ["DELETE,50"]),
+             ("m_006_reservations.csv", ["CREATE,50,n3,Full"]),
+             ("m_007_reservations.csv", ["DELETE,50,n2,Newer"]),
+             ("m_008_flights.csv", ["CREATE,51,AIR9,DDD,AAA,2026-05-01 13:00:00,2026-05-01 14:00:00,P9", "DELETE,50"]),
+             ("m_009_reservations.csv", ["CREATE,50,n3,Gone"]), ("m_010_reservations.csv", ["CREATE,51,n2,Other"])]
+    run_dir = tempfile.mkdtemp(prefix="strata-load-")
+    C.run_and_publish(spark, d, lines_df(spark, first), C.KINDS, run_dir)
+    tables, report = C.run_and_publish(spark, d, lines_df(spark, first + later), C.KINDS, run_dir)
+    at_once, got = check_against_replay(spark, d, first + later, C.KINDS)
+    assert [(r.file_name, r.kind, r.accepted, list(r.reasons)) for r in report.collect()] == got
+    assert [g[2] for g in got] == [True] * 4 + [False, False, True, True, False, True]
+    for name, table in tables.items():
+        assert sorted(map(str, table.collect())) == sorted(map(str, at_once[name].collect())), name
+    people = {r.passenger_id for r in tables["passengers"].collect()}
+    assert {"n1", "n2"} <= people and "n3" not in people
 
 
 def test_key_batches_decided_at_once_match_replay(spark):
