@@ -1,7 +1,8 @@
 """Correlation and least-squares helpers built on Spark's pairwise aggregates.
 
-``regr_sxx``, ``regr_syy`` and ``regr_sxy`` skip rows where either side is NULL,
-so every pair uses exactly the rows where both variables are present. All pairs
+``regr_sxx``, ``regr_syy`` and ``regr_sxy`` skip rows where either side is NULL, so every
+pair uses exactly the rows where both variables are present. Whether a variable is constant there is told by its
+least and greatest value: sums of squares merged from several tasks can leave a tiny rest. All pairs
 come out of one aggregation pass (partial aggregates per task, merged after the
 shuffle), however many rows there are.
 """
@@ -15,15 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def varies(x: Column, y: Column) -> Column:
+    """Whether ``x`` has two different values among the rows where both are non-NULL."""
+    both = F.when(y.isNotNull(), x)
+    return F.coalesce(F.min(both) < F.max(both), F.lit(False))
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation over rows where both are non-NULL; NULL when either
     variable is constant there or fewer than two such rows exist."""
-    sxx = F.regr_sxx(F.col(y), F.col(x))
-    syy = F.regr_syy(F.col(y), F.col(x))
-    sxy = F.regr_sxy(F.col(y), F.col(x))
+    a, b = F.col(x), F.col(y)
     if x == y:
-        return F.when(sxx > 0, F.lit(1.0))
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        return F.when(varies(a, a), F.lit(1.0))
+    return F.when(varies(a, b) & varies(b, a), F.try_divide(
+        F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a))))
 
 
 def _pair(a: str, b: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from strata.functions.columns import last_digit_token
-from strata.operators.stats import corr_long, corr_matrix, corr_with, t_quantile
+from strata.operators.stats import corr_long, corr_matrix, corr_with, t_quantile, varies
 from strata.sources.tables import Tables
 
 TRUNCATED = ["budget", "gross", "votes", "runtime"]
@@ -84,15 +84,16 @@ def _fit_stats(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.agg(F.regr_count(Y, X).alias("n"), F.regr_sxx(Y, X).alias("sxx"),
                   F.regr_syy(Y, X).alias("syy"), F.regr_sxy(Y, X).alias("sxy"),
                   F.regr_avgx(Y, X).alias("avgx"), F.regr_avgy(Y, X).alias("avgy"),
-                  F.min(X).alias("xmin"), F.max(X).alias("xmax"))
+                  F.min(F.when(Y.isNotNull(), X)).alias("xmin"), F.max(F.when(Y.isNotNull(), X)).alias("xmax"),
+                  varies(X, Y).alias("x_varies"), varies(Y, X).alias("y_varies"))
 
 
 def linear_fit(df: DataFrame, x: str = "budget", y: str = "gross") -> DataFrame:
     """Least-squares line y = intercept + slope * x, r2 and the number of rows used."""
     s = _fit_stats(df, x, y)
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    ok = F.col("x_varies")
     slope = F.col("sxy") / F.col("sxx")
-    r = F.when(F.col("syy") > 0, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(F.col("y_varies"), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     return s.select(F.when(ok, slope).alias("slope"),
                     F.when(ok, F.col("avgy") - slope * F.col("avgx")).alias("intercept"),
                     F.when(ok, r * r).alias("r2"),
@@ -114,7 +115,7 @@ def regression_band(spark: SparkSession, df: DataFrame, x: str = "budget", y: st
     """
     s = _fit_stats(df, x, y).first()
     n = int(s["n"] or 0)
-    if n < 3 or not s["sxx"]:
+    if n < 3 or not s["x_varies"]:
         schema = "x double, fitted double, lower double, upper double"
         return spark.createDataFrame([], schema)
     slope = s["sxy"] / s["sxx"]

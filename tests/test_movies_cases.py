@@ -6,7 +6,9 @@ import math
 import numpy as np
 
 from strata.functions.columns import last_digit_token
-from strata.operators.stats import corr_long, t_quantile
+from pyspark.sql import functions as F
+
+from strata.operators.stats import corr_long, corr_matrix, corr_with, t_quantile
 from strata.plans import movies
 
 
@@ -92,3 +94,22 @@ def test_top_grossing_is_ranked(spark):
     df = spark.createDataFrame([film(name=f"F{i}", gross=float(i)) for i in range(8)], SCHEMA)
     top = movies.top_grossing(df).collect()
     assert [(r.rank, r.name) for r in top] == [(1, "F7"), (2, "F6"), (3, "F5"), (4, "F4"), (5, "F3")]
+
+
+def test_constants_have_no_correlation_on_any_partitioning(spark):
+    """Sums merged from seven tasks do not cancel out for every constant; the values are made up."""
+    for value in (7.3, 0.1, 123456.789):
+        df = spark.range(343).repartition(7).select(F.lit(value).alias("budget"), F.col("id").cast("double").alias("gross"))
+        assert {(x.var_a, x.var_b): x.r for x in corr_long(df, ["budget", "gross"]).collect()} == {
+            ("budget", "budget"): None, ("budget", "gross"): None, ("gross", "budget"): None, ("gross", "gross"): 1.0}
+        assert [r.r for r in corr_with(df, ["budget"], "gross").collect()] == [None]
+        assert tuple(corr_matrix(df, ["budget"]).first()) == ("budget", None)
+        fit = movies.linear_fit(df).first()
+        assert (fit.slope, fit.intercept, fit.r2, fit.n) == (None, None, None, 343)
+        assert movies.linear_fit(df, "gross", "budget").first().r2 is None
+        assert movies.regression_band(spark, df).count() == 0
+
+
+def test_a_variable_that_is_constant_where_both_are_known_has_no_correlation(spark):
+    df = spark.createDataFrame([(1.5, 1.0), (1.5, 2.0), (9.0, None)], "a double, b double")
+    assert {x.r for x in corr_long(df, ["a", "b"]).where("var_a <> var_b").collect()} == {None}
