@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import minutes_between
 from strata.plans.flight_audits import bookings
+from strata.sources import change_lines
 from strata.sources.tables import Tables
 
 
@@ -75,6 +76,22 @@ def passenger_status(passengers: DataFrame, reservations: DataFrame, flights: Da
     return j.select("passenger_id", "passenger_name", n.alias("n_flights"), status.alias("status"))
 
 
+def itinerary_of(requested: DataFrame, passengers: DataFrame, reservations: DataFrame, flights: DataFrame,
+                 aircraft: DataFrame) -> DataFrame:
+    """Itineraries of the passengers whose ids ``requested`` holds in its first column.
+
+    A passenger with flights has a row for each booking, any other one row without a flight. The status is that
+    of ``passenger_status``. Only the rows of these passengers and their flights are joined.
+    """
+    ids = requested.select(F.col(requested.columns[0]).alias("passenger_id")).distinct()
+    named = (passengers.join(ids, "passenger_id", "left_semi").groupBy("passenger_id")
+             .agg(F.min("passenger_name").alias("passenger_name"), F.lit("no reservations").alias("_status")))
+    legs = itinerary(reservations.join(named, "passenger_id", "left_semi"), flights, aircraft)
+    found = ids.join(named, "passenger_id", "left").join(legs, "passenger_id", "left")
+    status = F.when(F.col("flight_id").isNotNull(), "booked").otherwise(F.coalesce("_status", F.lit("unknown")))
+    return found.select("passenger_id", "passenger_name", status.alias("status"), *legs.columns[1:])
+
+
 # Jobs: each takes (spark, folder of the stored tables) and returns the result.
 
 def flight_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,6 +109,14 @@ def itinerary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return itinerary(t.reservations, t.flights, t.aircraft)
 
 
+def itinerary_of_daily_passengers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Itineraries of all passengers that the reservation files of daily operation name."""
+    t = Tables(spark, base_dir)
+    lines = t.daily_change_lines.where(F.col("file_name").endswith("_reservations.csv"))
+    named = change_lines.parse(lines).where("n_fields = 4").select(F.get(F.col("fields"), 2).alias("passenger_id"))
+    return itinerary_of(named, t.passengers, t.reservations, t.flights, t.aircraft)
+
+
 def passenger_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return passenger_status(t.passengers, t.reservations, t.flights, t.aircraft)

@@ -53,6 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark resolves it against, for readers and writers outside Spark."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return found.replace("file:/", "file:///", 1) if found.startswith("file:/") and not found.startswith("file://") else found
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/strata-{label}-{uuid.uuid4().hex[:12]}"

@@ -74,21 +74,21 @@ def content_key(frame: DataFrame) -> str:
     return f"{n}:{total}"
 
 
-def source_key(frame: DataFrame) -> str:
-    """A short text that changes with the files ``frame`` is read from (names, sizes and times); its content if there are none.
-
-    No row of the files is read.
-    """
-    paths = sorted(frame.inputFiles())
-    if not paths:
-        return content_key(frame)
+def source_files(frame: DataFrame) -> list[tuple[int, str, int]]:
+    """(time of change, path, size) of the files that ``frame`` is read from, the oldest first. No row is read."""
     context = frame.sparkSession.sparkContext
     found = []
-    for path in paths:
+    for path in frame.inputFiles():
         path = context._jvm.org.apache.hadoop.fs.Path(path)
         status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
-        found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(found).encode()).hexdigest()
+        found.append((status.getModificationTime(), path.toString(), status.getLen()))
+    return sorted(found)
+
+
+def source_key(frame: DataFrame) -> str:
+    """A short text that changes with the files that ``frame`` is read from; with its content if there are none."""
+    files = source_files(frame)
+    return hashlib.sha1(repr(files).encode()).hexdigest() if files else content_key(frame)
 
 
 class Tables:

@@ -23,10 +23,10 @@ from strata.plans.listings import (CSV_OPTIONS, LISTING_COLUMNS, PRICE_LOG_COLUM
                                    listings_from_parsed, parse_page_batches, price_log_rows,
                                    rejects_from_parsed)
 from strata.session import checkpoint_root
-from strata.sources.tables import Tables, content_key, schema_of
+from strata.sources.tables import Tables, schema_of, source_files
 
 # Raise this when the stream changes what it keeps in its checkpoint.
-STREAM_VERSION = 2
+STREAM_VERSION = 3
 POLL_SECONDS = 600
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -102,9 +102,9 @@ def _run_stored(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame, str
     """Run the stream over the stored page table: (log root, listings logged, checkpoint)."""
     # A glob (not the bare file path): a file stream source lists a folder pattern.
     source = f"{base_dir.rstrip('/')}/listing_pages.parque[t]"
-    # A file stream never reads a file twice. The folder is named by the stored pages, so a table that was
-    # written anew under its old name is read again from the start.
-    pages = content_key(Tables(spark, base_dir).listing_pages)
+    # A file stream never reads a file twice. The folder is named by the oldest file of the table: files added
+    # later go on from the checkpoint, and a table written anew under its old name is read from the start.
+    pages = source_files(Tables(spark, base_dir).listing_pages)[:1]
     tag = hashlib.sha1(f"{STREAM_VERSION}:{source}:{pages}".encode()).hexdigest()[:12]
     root = f"{checkpoint_root(spark)}/strata-streams/listings-{tag}"
     return f"{root}/out", run_to_date(spark, source, f"{root}/out", f"{root}/checkpoint"), f"{root}/checkpoint"

@@ -222,3 +222,13 @@ def test_key_batches_decided_at_once_match_replay(spark):
     assert [g[2] for g in got] == [True, False, True, False, False, False, False]
     assert sorted(r.airport_code for r in tables["airports"].collect()) == \
         ["AAA", "BBB", "CCC", "DDD", "EEE"]
+
+
+def test_itinerary_of_requested_passengers(spark):
+    d = db(spark, [(1, "AIR1", "AAA", "CCC", "P1", at(0), at(90))], [(1, "u1", "Ann"), (1, "u1", "Ann"), (1, "stray", "Sue"), (9, "u2", "Bob")])
+    asked = spark.createDataFrame([("u1",), ("u2",), ("stray",), ("nobody",), ("u1",)], "id string")
+    found = R.itinerary_of(asked, d["passengers"], d["reservations"], d["flights"], d["aircraft"]).collect()
+    known = {r.passenger_id: r.passenger_name for r in d["passengers"].collect()}
+    assert sorted(((r.passenger_id, r.passenger_name, r.status, r.flight_id) for r in found), key=str) == sorted(
+        [("u1", known["u1"], "booked", 1), ("u1", known["u1"], "booked", 1), ("u2", known["u2"], "no reservations", None),
+         ("stray", None, "unknown", None), ("nobody", None, "unknown", None)], key=str)

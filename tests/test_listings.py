@@ -121,3 +121,18 @@ def test_nested_elements_with_equal_text():
     assert element_texts("<span><span>a</span>b</span>c", span) == [["ab", "a"]]
     assert element_texts("<div><span><span>a</div>b", span) == [["a", "a"]]
     assert element_texts("<span><b><span></b>x</span>y", span) == [["x", ""]]
+
+
+def test_stored_stream_reads_only_pages_added_later(spark, sf001):
+    """The page table grows by a file between two runs; a table written anew is read from the start."""
+    pages = Tables(spark, sf001).listing_pages
+    folder = tempfile.mkdtemp(prefix="strata-pages-")
+    table = f"{folder}/listing_pages.parquet"
+    pages.where("page_id < 60").coalesce(1).write.parquet(table)
+    S.stream_listings_job(spark, folder)
+    pages.where("page_id >= 60").coalesce(1).write.mode("append").parquet(table)
+    found = S.stream_listings_job(spark, folder)
+    batches = {path.rsplit("/batch=", 1)[1].split("/")[0] for path in found.inputFiles()}
+    expected = L.extract_listings_job(spark, folder)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    assert batches == {"0", "1"}
