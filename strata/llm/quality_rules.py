@@ -22,6 +22,8 @@ from strata.llm.text_arrays import WordHashes, ngram_hashes, text_slices, whole_
 GRAM_BYTES = 4
 BUCKET_BITS = 16
 LEAST_SCORE = -0.5
+# Log-likelihood ratios are summed in units of 1 / RATIO_UNITS.
+RATIO_UNITS = 1 << 24
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WORDS = 5
@@ -150,8 +152,8 @@ def _judge_rows(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterat
         data, ends = np.frombuffer(b"".join(texts), np.uint8), _text_ends(texts)
         words, starts = hashes.of_texts(texts, bytes.split)
         buckets = gram_buckets(data)
-        values = np.append(np.where(_inside(ends, len(buckets)), ratios[buckets], 0.0), np.zeros(GRAM_BYTES - 1))
-        sums = np.diff(np.append(0.0, np.cumsum(values))[np.minimum(ends, len(values))])
+        values = np.append(np.where(_inside(ends, len(buckets)), ratios[buckets], 0), np.zeros(GRAM_BYTES - 1, np.int64))
+        sums = np.diff(np.append(0, np.cumsum(values))[np.minimum(ends, len(values))]) / RATIO_UNITS
         yield pa.RecordBatch.from_arrays(
             [whole_rows(piece), pa.array(np.diff(starts)), pa.array(_totals(_WORD_CHARS[data], ends)),
              pa.array(_totals(_SYMBOLS[data], ends)), pa.array([repeated_lines(text) for text in texts], pa.int64()),
@@ -169,7 +171,8 @@ def judge(documents: DataFrame, labels: DataFrame, least_score: float = LEAST_SC
     """
     trusted = labels.where("quality = 1").select("doc_id")
     raw = gram_counts(documents)
-    ratios = log_ratios(gram_counts(texts_with_ids(documents, trusted)), raw)
+    # Whole numbers add up to the same sum wherever a text lies among others.
+    ratios = np.rint(log_ratios(gram_counts(texts_with_ids(documents, trusted)), raw) * RATIO_UNITS).astype(np.int64)
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def judge_rows(batches):

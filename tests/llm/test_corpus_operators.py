@@ -8,11 +8,13 @@ import random
 import re
 from importlib.resources import files
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import (byte_bpe, chat_preferences, components, decontamination, licence_scan, near_duplicates,
                         quality_rules, toxicity, unigram_counts, weak_labels, web_archives)
+from strata.session import full_path
 
 DOCS = "doc_id long, text string, score string, row int"
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -169,6 +171,35 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(documents):
     assert [x.tolist() for x in shared.value.encode(odd)] == [own.encode_ordinary(x) for x in odd]
 
 
+def test_quality_scores_are_those_of_the_text_alone(spark, documents, texts):
+    """Copies score alike wherever they lie, and the score is the mean ratio of the text's byte n-grams."""
+    labels = spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, quality int")
+    copies = documents.union(documents.withColumn("doc_id", F.col("doc_id") + 1000)).repartition(7)
+    judged = quality_rules.judge(copies, labels).select("row.text", "row.doc_id", "score").collect()
+    scores = collections.defaultdict(set)
+    for r in judged:
+        scores[r.text].add(r.score)
+    assert {len(found) for found in scores.values()} == {1}
+    grams = lambda text: quality_rules.gram_buckets(np.frombuffer((text or "").encode(), np.uint8))
+    count = lambda rows: sum((np.bincount(grams(r.text), minlength=1 << quality_rules.BUCKET_BITS) for r in rows), 0)
+    ratios = quality_rules.log_ratios(count([r for r in judged if r.doc_id in range(8)]), count(judged))
+    for text, found in scores.items():
+        assert abs(found.pop() - (ratios[grams(text)].mean() if len(grams(text)) else 0)) < 1e-6
+
+
+def test_archives_lie_where_spark_looks(spark):
+    """A path without a scheme belongs to the default file system of the cluster."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    assert full_path(spark, "/a/b") == "file:///a/b"
+    hadoop.set("fs.defaultFS", "viewfs://store/")
+    hadoop.set("fs.viewfs.mounttable.store.link./in", "file:///tmp")
+    try:
+        assert full_path(spark, "/in/b") == "viewfs://store/in/b"
+    finally:
+        hadoop.set("fs.defaultFS", before)
+
+
 def test_archives_give_back_every_page(spark, documents, tmp_path):
     pages = documents.select(F.col("doc_id").alias("page_id"), F.concat(F.lit("http://x/\r\n "), "doc_id").alias("url"), F.col("text").alias("html"))
     index = web_archives.write_archives(pages, str(tmp_path / "made"), "2024-01-01T00:00:00Z", least_bytes=1)
