@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm.shared_tables import stored
 from strata.llm.text_arrays import text_slices
-from strata.session import scratch_path
+from strata.session import full_path, scratch_path
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
@@ -37,7 +37,7 @@ _RECORD = ("page_id long, record_type string, refers_to long, url string, payloa
 
 
 def _file(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    return fs.FileSystem.from_uri(path)
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -163,8 +163,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
 
     Of equal payloads the one with the smallest page_id is written, the others refer to it. A
     null html is an empty payload. A page without an id is always written in full; a page without a
-    url is named by its id. Rows that repeat a page_id are records of their own.
+    url is named by its id. ``folder`` lies where Spark would look for it. Rows that repeat a page_id are records of their own.
     """
+    folder = full_path(pages.sparkSession, folder)
     system, name = _file(folder)
     system.create_dir(name, recursive=True)
     typed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
