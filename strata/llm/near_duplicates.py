@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm.components import components
+from strata.llm.hot_keys import join_by_key
 from strata.llm.shared_tables import stored
 from strata.llm.text_arrays import WordHashes, distinct, mix, ngram_hashes, text_slices
 
@@ -213,12 +214,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     order = ["cluster", "low", "high"]
     links = (with_text.select(*order, "node", "sketch", "text").repartition(*order).sortWithinPartitions(*order)
              .mapInArrow(partial(_cluster_rows, percent=percent), "a long, b long"))
-    roots = components(links)
-    found = (signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
-             .withColumn("root", F.coalesce("root", "node")))
-    heads = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("head"))
+    # Texts without shingles share the node null, which has no head. Copies are one row here, however many they are.
+    sets = signed.groupBy("node").agg(F.min(F.when(F.col("node").isNotNull(), F.col("doc_id"))).alias("least"),
+                                      F.count("*").alias("n_rows"))
+    rooted = sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    heads = rooted.groupBy("root").agg(F.min("least").alias("head"))
+    found = stored(rooted.join(heads, rooted["root"].eqNullSafe(heads["root"])).select("node", "head", "n_rows"), "groups")
     component = F.coalesce("head", "doc_id")
-    return found.join(heads, "root", "left").select(
+    return join_by_key(signed.select("doc_id", "n_shingles", "node"), found, "node", "n_rows").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
 
