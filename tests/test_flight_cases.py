@@ -232,3 +232,10 @@ def test_itinerary_of_requested_passengers(spark):
     assert sorted(((r.passenger_id, r.passenger_name, r.status, r.flight_id) for r in found), key=str) == sorted(
         [("u1", known["u1"], "booked", 1), ("u1", known["u1"], "booked", 1), ("u2", known["u2"], "no reservations", None),
          ("stray", None, "unknown", None), ("nobody", None, "unknown", None)], key=str)
+
+
+def test_files_without_lines_change_nothing(spark):
+    d = db(spark)
+    tables, report = run(spark, d, lines_df(spark, [("e_1_flights.csv", [" "]), ("e_2_aircraft.csv", [""])]), C.KINDS)
+    assert [(r.accepted, list(r.reasons)) for r in report.collect()] == [(True, []), (True, [])]
+    assert all(sorted(map(str, tables[name].collect())) == sorted(map(str, d[name].collect())) for name in C.STORE)
