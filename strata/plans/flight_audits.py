@@ -174,14 +174,22 @@ def reservation_capacity(flights: DataFrame, aircraft: DataFrame,
     return _capacity(flights, aircraft, reservations, booked_only=True)
 
 
-def leg_neighbours(flights: DataFrame) -> DataFrame:
+def _only(rows: DataFrame, changed: DataFrame | None, key: str = "flight_id") -> DataFrame:
+    """The rows whose key ``changed`` holds; all of them without ``changed``."""
+    return rows if changed is None else rows.join(changed.select(key), key, "left_semi")
+
+
+def leg_neighbours(flights: DataFrame, changed: DataFrame | None = None) -> DataFrame:
     """Each flight with the previous and next leg of its aircraft, legs ordered by
     arrival time then flight id. Keys are split by arrival day so a busy aircraft
-    does not put all its legs in one task."""
+    does not put all its legs in one task.
+
+    With ``changed`` (flight_id) only those flights are returned, and only the days they arrive on are sorted."""
     carry = ["flight_id", "source_airport", "dest_airport", "departure_time", "arrival_time"]
-    cols = ["aircraft_id", *carry]
-    return neighbours(flights.select(*cols), ["aircraft_id"], ["arrival_time", "flight_id"],
-                      day_bucket("arrival_time"), carry)
+    legs = flights.select("aircraft_id", *carry)
+    focus = None if changed is None else _only(legs, changed)
+    return _only(neighbours(legs, ["aircraft_id"], ["arrival_time", "flight_id"], day_bucket("arrival_time"), carry, focus=focus),
+                 changed)
 
 
 def leg_neighbours_report(flights: DataFrame) -> DataFrame:
@@ -205,23 +213,23 @@ def _next_leg_rules(min_gap: float, next_time: str) -> tuple[Column, Column, Col
     return gap, gap < min_gap, F.col("next_source_airport") != F.col("dest_airport")
 
 
-def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES) -> DataFrame:
-    """Flights leaving under ``min_gap`` minutes after, or from elsewhere than, the
+def previous_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES, changed: DataFrame | None = None) -> DataFrame:
+    """Flights (of ``changed``, if given) leaving under ``min_gap`` minutes after, or from elsewhere than, the
     aircraft's previous arrival. The first leg is exempt."""
     gap, short, wrong = _previous_leg_rules(min_gap)
-    return (leg_neighbours(flights).where(F.col("prev_flight_id").isNotNull())
+    return (leg_neighbours(flights, changed).where(F.col("prev_flight_id").isNotNull())
             .select("flight_id", "aircraft_id", "prev_flight_id", gap.alias("gap_minutes"),
                     short.alias("short_gap"), wrong.alias("wrong_airport"))
             .where(F.col("short_gap") | F.col("wrong_airport")))
 
 
 def next_leg(flights: DataFrame, min_gap: float = MIN_TURNAROUND_MINUTES,
-             next_time: str = "arrival_time") -> DataFrame:
-    """Flights whose aircraft's next leg starts elsewhere, or whose next leg's
+             next_time: str = "arrival_time", changed: DataFrame | None = None) -> DataFrame:
+    """Flights (of ``changed``, if given) whose aircraft's next leg starts elsewhere, or whose next leg's
     ``next_time`` (arrival by default, as the rule is stated) is under ``min_gap``
     minutes after this arrival. The last leg is exempt."""
     gap, short, wrong = _next_leg_rules(min_gap, next_time)
-    return (leg_neighbours(flights).where(F.col("next_flight_id").isNotNull())
+    return (leg_neighbours(flights, changed).where(F.col("next_flight_id").isNotNull())
             .select("flight_id", "aircraft_id", "next_flight_id", gap.alias("gap_minutes"),
                     short.alias("short_gap"), wrong.alias("wrong_airport"))
             .where(F.col("short_gap") | F.col("wrong_airport")))
@@ -241,6 +249,28 @@ def passenger_name(reservations: DataFrame) -> DataFrame:
             .where(F.col("n_names") > 1))
 
 
+def changed_row_violations(db: dict[str, DataFrame], flights: DataFrame, booked: DataFrame,
+                           passengers: DataFrame) -> DataFrame:
+    """(rule, row_key) of the seven rules between rows, for changed rows only.
+
+    ``flights`` (flight_id) were added or updated; ``booked`` (flight_id) and ``passengers`` (passenger_id)
+    gained a reservation. The result is that of the whole audits for these rows, but reservations are
+    counted and legs sorted only where a change can matter.
+    """
+    written, seats = _only(db["flights"], flights), db["reservations"]
+    found = {
+        "audit_international": international(written, db["airports"]),
+        "audit_airline_match": airline_match(written, db["aircraft"]),
+        "audit_flight_capacity": flight_capacity(written, db["aircraft"], _only(seats, flights)),
+        "audit_previous_leg": previous_leg(db["flights"], changed=flights),
+        "audit_next_leg": next_leg(db["flights"], changed=flights),
+        "audit_reservation_capacity": reservation_capacity(_only(db["flights"], booked), db["aircraft"], _only(seats, booked)),
+        "audit_passenger_name": passenger_name(_only(seats, passengers, "passenger_id")),
+    }
+    return _union([rows.select(F.lit(rule).alias("rule"), F.col(rows.columns[0]).cast("string").alias("row_key"))
+                   for rule, rows in found.items()]).distinct()
+
+
 def flight_deletions(lines: DataFrame) -> DataFrame:
     """DELETE lines of flight files: (file_name, line_no, flight_id)."""
     p = change_lines.parse(lines)
