@@ -17,6 +17,7 @@ from strata.operators.stats import corr_long, corr_matrix, corr_with, t_quantile
 from strata.sources.tables import Tables
 
 TRUNCATED = ["budget", "gross", "votes", "runtime"]
+ATTRIBUTES = ["rating", "genre", "director", "writer", "star", "country", "company"]
 VARIABLES = ["year", "score", "votes", "budget", "gross", "runtime", "yearcorrect"]
 
 
@@ -163,6 +164,35 @@ def release_year(movies: DataFrame) -> DataFrame:
                          last_digit_token("released").alias("yearcorrect"))
 
 
+def gross_by_decade(films: DataFrame) -> DataFrame:
+    """Films, gross and budget per release decade of cleaned films; films without a release year have decade NULL."""
+    year = F.col("yearcorrect")
+    return (films.groupBy((year - F.pmod(year, F.lit(10))).alias("decade"))
+            .agg(F.count("*").alias("n_films"), F.sum("gross").alias("total_gross"), F.sum("budget").alias("total_budget"))
+            .orderBy("decade"))
+
+
+def attribute_effects(films: DataFrame) -> DataFrame:
+    """The share of the variance of gross that each text attribute of cleaned films explains, largest adjusted share first.
+
+    The films are grouped by all attributes in one pass. Variances are merged from central moments, so large
+    sums do not cancel out. Shares are NULL for fewer than two films or a constant gross; the adjusted one also
+    where no two films share a value.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in ATTRIBUTES])
+    groups = (films.select(F.explode(pairs).alias("pair"), "gross").groupBy("pair.attribute", "pair.value")
+              .agg((F.var_pop("gross") * F.count("*")).alias("rest")))
+    within = groups.groupBy("attribute").agg(F.count("*").alias("k"), F.sum("rest").alias("within"))
+    whole = films.agg(F.count("*").alias("n"), (F.var_pop("gross") * F.count("*")).alias("total"),
+                      (F.min("gross") < F.max("gross")).alias("varies"))
+    rows = whole.select("*", F.explode(F.array(*map(F.lit, ATTRIBUTES))).alias("attribute")).join(within, "attribute", "left")
+    n, k, left = F.col("n"), F.col("k"), F.try_divide("within", "total")
+    adjusted = F.when(F.col("varies") & (n > k), 1 - F.try_divide(left * (n - 1), n - k))
+    return rows.select("attribute", F.coalesce("k", F.lit(0)).alias("n_values"),
+                       F.when(F.col("varies"), F.greatest(1 - left, F.lit(0.0))).alias("explained"),
+                       adjusted.alias("explained_adjusted")).orderBy(F.desc("explained_adjusted"))
+
+
 # Jobs: each takes (spark, folder of the stored tables) and returns the result.
 
 def clean_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,3 +241,11 @@ def release_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regression_band_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression_band(spark, clean(Tables(spark, base_dir).movies))
+
+
+def gross_by_decade_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gross_by_decade(clean(Tables(spark, base_dir).movies))
+
+
+def attribute_effects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return attribute_effects(clean(Tables(spark, base_dir).movies))

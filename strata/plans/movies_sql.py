@@ -96,3 +96,16 @@ SELECT CAST(row_number() OVER (ORDER BY gross DESC, name, year, released, budget
 FROM c ORDER BY gross DESC, name, year, released, budget LIMIT 5"""
 
 RELEASE_YEAR_SQL = f"SELECT name, year, released, {_YEAR} AS yearcorrect FROM movies"
+
+GROSS_BY_DECADE_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT CAST(floor(yearcorrect / 10) * 10 AS BIGINT) AS decade, count(*), CAST(sum(gross) AS BIGINT), CAST(sum(budget) AS BIGINT)
+FROM c GROUP BY decade"""
+
+ATTRIBUTE_EFFECTS_SQL = f"WITH c AS ({_CLEAN}), m AS (SELECT avg(gross) AS mean, count(*) AS n FROM c), " + """
+long AS (UNPIVOT (SELECT gross, rating, genre, director, writer, star, country, company FROM c)
+         ON rating, genre, director, writer, star, country, company INTO NAME attribute VALUE value),
+means AS (SELECT *, avg(gross) OVER (PARTITION BY attribute, value) AS own FROM long),
+sums AS (SELECT attribute, count(DISTINCT value) AS k, sum((gross - own) ** 2) AS w, sum((gross - mean) ** 2) AS t, any_value(n) AS n
+         FROM means, m GROUP BY attribute)
+SELECT attribute, k, 1 - w / t, CASE WHEN n > k THEN 1 - (w / (n - k)) / (t / (n - 1)) END FROM sums"""

@@ -7,13 +7,14 @@ import pytest
 from compare import assert_same_rows, duck
 
 MODULES = ["panel", "housing", "movies", "flight_audits", "flight_reports", "flight_changes", "flight_store"]
+# Where each module's SQL lies.
+SQL_MODULES = {m: f"{m}_sql" for m in MODULES} | {m: m for m in ("country_days", "passenger_conflicts")}
 
 
 def cases():
     out = []
-    for m in MODULES:
-        mod = importlib.import_module(f"strata.plans.{m}")
-        sql = importlib.import_module(f"strata.plans.{m}_sql")
+    for m, sql in SQL_MODULES.items():
+        mod, sql = (importlib.import_module(f"strata.plans.{name}") for name in (m, sql))
         for name in dir(mod):
             if name.endswith("_job") and hasattr(sql, name[:-4].upper() + "_SQL"):
                 out.append((m, name[:-4]))
@@ -33,7 +34,7 @@ def test_job_matches_reference_sql(spark, connections, folder, module, job):
     if base not in connections:
         connections[base] = duck(base)
     mod = importlib.import_module(f"strata.plans.{module}")
-    sql = getattr(importlib.import_module(f"strata.plans.{module}_sql"), job.upper() + "_SQL")
+    sql = getattr(importlib.import_module(f"strata.plans.{SQL_MODULES[module]}"), job.upper() + "_SQL")
     assert_same_rows(getattr(mod, job + "_job")(spark, base), connections[base], sql)
 
 
