@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 TURN_START, ROLE_END, TURN_END = "<|", "|>\n", "<|end|>\n"
 
 
+def escaped(text: Column) -> Column:
+    r"""``text`` with one more backslash inside whatever looks like a mark: ``<|`` becomes ``<\|``, and ``|>`` becomes ``|\>``.
+
+    So no text can end its turn or open another one. Taking one backslash away again restores the text."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|"), r"\|(\\*)>", r"|$1\\>")
+
+
 def _turns(side: str, gather: Callable[[Column], Column]) -> Column:
     """The turns of one side in order, as (role, text). Equal turn numbers are ordered by role and text."""
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", *(escaped(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")))
     found = F.sort_array(gather(F.when(F.col("side") == side, turn)))
     return F.transform(found, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
 
@@ -38,7 +45,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     ``turns`` has pair_id, side (``chosen`` or ``rejected``; others are ignored), turn, role and text. Null roles
     and texts are empty. A repeated row is a repeated turn. A side that ends within the shared turns has an empty
     completion. Nothing tells which rows without a pair_id belong together: each forms a pair of its own with one
-    side empty, and is not gathered with others, however many there are.
+    side empty, and is not gathered with others, however many there are. Marks within roles and texts are ``escaped``.
     """
     used = turns.where(F.col("side").isin("chosen", "rejected"))
     paired = used.where("pair_id is not null").groupBy("pair_id").agg(
