@@ -76,12 +76,7 @@ def _long_forms(name: str) -> list[tuple[str, str]]:
     return [(name, text), (name, terms + end), (name, terms)]
 
 
-# Full texts, and the short statements that stand for a licence in a file of their own.
 LICENCE_TEXTS: list[tuple[str, str]] = [
     *(form for name, text in _SHORT_LICENCES for form in _short_forms(name, text)),
     *(form for name in _LONG_LICENCES for form in _long_forms(name)),
-    ("MIT", "Released under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
