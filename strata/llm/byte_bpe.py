@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces above this many bytes (unbroken runs of letters or symbols) are merged one by one, off a heap.
 LONGEST_ROW = 1024
-MAX_REMEMBERED = 700_000
+# Memory for the ids of stretches met, in bytes: about 700,000 common words.
+REMEMBERED_BYTES = 150_000_000
+# What a dictionary entry takes besides its key and value.
+ENTRY_BYTES = 100
 NO_PAIR = np.int32(2**31 - 1)
 
 # The characters that \s stands for in the pattern. No piece crosses the border of a
@@ -165,10 +169,12 @@ class Encoder:
     def __init__(self, pairs: BytePairs):
         self.pairs, self.pattern = pairs, regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > MAX_REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         stretches: list[str] = []
         ends = [0]
         for text in texts:
@@ -187,7 +193,8 @@ class Encoder:
         pieces = list({piece for found in split for piece in found})
         ids = dict(zip(pieces, self.pairs.encode_pieces([piece.encode() for piece in pieces])))
         for stretch, found in zip(stretches, split):
-            self.known[stretch] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
+            self.known[stretch] = joined = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
+            self.known_bytes += getsizeof(stretch) + getsizeof(joined) + ENTRY_BYTES
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
