@@ -4,7 +4,8 @@ A text falls into pieces by the split pattern; BPE never merges across pieces. E
 remembers the ids of the pieces it has met, and encodes the new ones of a batch together:
 pieces of similar length form a padded matrix of token ids, one row each. In every round
 each row merges the leftmost pair of lowest rank, found in a hash table of pairs; the row
-closes the gap, and rows without a pair left leave the matrix.
+closes the gap, and rows without a pair left leave the matrix. An unbroken run of letters or symbols
+may be as long as its text: very long pieces are rows of their own, and a round merges all their pairs of that rank.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from strata.llm.text_arrays import text_slices
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces above this many bytes (unbroken runs of letters or symbols) are merged one by one, off a heap.
+# Pieces above this many bytes are rows of their own, so that no row is padded to their length.
 LONGEST_ROW = 1024
 # Memory for the ids of stretches met, in bytes: about 700,000 common words.
 REMEMBERED_BYTES = 150_000_000
@@ -60,7 +61,6 @@ class BytePairs:
         self.byte_ids = np.array([rank[bytes([i])] for i in range(256)], np.int32)
         pairs = {(rank[token[:i]] << 32) | rank[token[i:]]: merged for token, merged in rank.items()
                  for i in range(1, len(token)) if token[:i] in rank and token[i:] in rank}
-        self.pairs = pairs
         keys = np.fromiter(pairs.keys(), np.int64, len(pairs))
         merged = np.fromiter(pairs.values(), np.int32, len(pairs))
         self.shift = np.uint64(64 - max(4, (4 * len(pairs)).bit_length()))
@@ -103,7 +103,7 @@ class BytePairs:
         rows: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
             if len(piece) > LONGEST_ROW:
-                found[i] = self._merge_long(piece)
+                found[i] = self._merge_row(piece)
             else:
                 rows.setdefault(-(-len(piece) // 4) * 4 if len(piece) <= 32 else 1 << len(piece).bit_length(), []).append(i)
         for width, members in rows.items():
@@ -143,24 +143,52 @@ class BytePairs:
             rows_of, places = np.concatenate([right, left]), np.concatenate([at[right], at[left] - 1])
             ranks[rows_of, places] = self.rank_of(ids[rows_of, places], ids[rows_of, places + 1])
 
-    def _merge_long(self, piece: bytes) -> bytes:
-        ids = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
-        before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
-        heap = [(rank, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1)
-                if (rank := self.pairs.get((ids[i] << 32) | ids[i + 1])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, i, left, right = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != left or j < 0 or ids[j] != right:
+    def _merge_row(self, piece: bytes) -> bytes:
+        """Ids of one long piece. Merging every pair of the lowest rank from left to right is the same as always
+        taking the leftmost, up to a merge that makes a pair of a still lower rank: there the round ends.
+
+        Gaps are closed by links to the next token on either side, and the places of each rank are kept
+        by rank, so that a round looks only at the pairs it merges and their neighbours."""
+        ids = np.full(len(piece) + 3, -1, np.int32)  # no pair reaches over the ends
+        ids[1:-2] = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        before, after = np.arange(-1, len(ids) - 1, dtype=np.int32), np.arange(1, len(ids) + 1, dtype=np.int32)
+        ranks = np.append(self.rank_of(ids[:-1], ids[1:]), NO_PAIR)
+        waiting: list[int] = []
+        places: dict[int, list[np.ndarray]] = {}
+
+        def note(at: np.ndarray) -> None:
+            at = at[ranks[at] != NO_PAIR]
+            at = at[np.argsort(ranks[at], kind="stable")]
+            cuts = [0, *(np.flatnonzero(np.diff(ranks[at])) + 1).tolist(), len(at)]
+            for rank, start, end in zip(ranks[at[cuts[:-1]]].tolist() if len(at) else (), cuts[:-1], cuts[1:]):
+                if rank not in places:
+                    heapq.heappush(waiting, rank)
+                    places[rank] = []
+                places[rank].append(at[start:end])
+
+        note(np.arange(len(ids), dtype=np.int32))
+        while waiting:
+            best = heapq.heappop(waiting)
+            found = np.unique(np.concatenate(places.pop(best)))
+            found = found[ranks[found] == best]
+            if not len(found):
                 continue
-            ids[i], ids[j], after[i] = rank, -1, after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (merged := self.pairs.get((ids[a] << 32) | ids[b])) is not None:
-                    heapq.heappush(heap, (merged, a, ids[a], ids[b]))
-        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
+            # Of pairs that overlap, as in a run of one letter, every other one is merged.
+            order = np.arange(len(found))
+            run = np.maximum.accumulate(np.where(np.append(False, after[found[:-1]] == found[1:]), 0, order))
+            at = found[(order - run) % 2 == 0]
+            right, merged = after[at], np.full(len(at), best, np.int32)
+            beyond = after[right]
+            left = np.where(np.append(False, beyond[:-1] == at[1:]), merged, ids[before[at]])
+            lower = np.minimum(self.rank_of(left, merged), self.rank_of(merged, ids[beyond])) < best
+            if lower.any():
+                at, right, beyond = (x[:lower.argmax() + 1] for x in (at, right, beyond))
+            ids[at], ids[right], ranks[right] = best, -1, NO_PAIR
+            after[at], before[beyond] = beyond, at
+            changed = np.unique(np.concatenate([before[at], at]))
+            ranks[changed] = self.rank_of(ids[changed], ids[after[changed]])
+            note(np.concatenate([changed, found[found > at[-1]]]) if lower.any() else changed)
+        return ids[ids >= 0].tobytes()
 
 
 class Encoder:
