@@ -268,6 +268,30 @@ def test_token_counts_equal_the_best_segmentation(documents):
     assert ordered(unigram_counts.count_tokens(documents, scores).collect()) == ordered(expected)
 
 
+def test_long_runs_are_encoded_and_counted_whole():
+    """Runs without a space, longer than a matrix row and than the trie is deep, under made-up vocabularies."""
+    import tiktoken
+    for seed in range(60):
+        pick = random.Random(seed)
+        longer = list({"".join(pick.choices("abc", k=pick.randint(2, 5))).encode() for _ in range(25)})
+        pick.shuffle(longer)
+        tokens = [bytes([i]) for i in range(256)] + longer
+        own = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)},
+                                special_tokens={})
+        run = "".join(pick.choices("abc", k=1500)) + "a" * pick.randint(0, 9)
+        ids = byte_bpe.BytePairs(tokens).encode_pieces([run.encode()])[0]
+        assert np.frombuffer(ids, np.int32).tolist() == own.encode_ordinary(run)
+
+        scores = unigram_counts.zipf_scores(tokens)
+        states = [(0.0, 0)]
+        for end in range(1, len(run) + 1):
+            options = [(states[start][0] + scores[token], -start, states[start][1] + 1)
+                       for start in range(max(0, end - 5), end) if (token := run[start:end].encode()) in scores]
+            top = max(options)
+            states.append((top[0], top[2]))
+        assert unigram_counts.ScoredTrie(unigram_counts.with_endings(scores)).count(run.encode()) == states[-1][1]
+
+
 def test_preferences_share_one_prompt(spark):
     """Made-up chat turns."""
     rows = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "good"), (1, "rejected", 1, "assistant", "bad"),
