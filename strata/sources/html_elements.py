@@ -2,8 +2,9 @@
 
 Parsing runs in Python workers through ``mapInPandas`` (Arrow batches of pages),
 using the standard library's tolerant ``html.parser``: unclosed tags are closed
-by their parent's end tag or the end of the page, and comments, scripts and
-styles create no elements. Everything around the parse (dedup, pairing, windows,
+by their parent's end tag or the end of the page, comments, scripts and styles
+create no elements, and the content of titles and text areas is text. A slash at the end of a start tag
+closes it only within SVG and MathML, as browsers read it. Everything around the parse (dedup, pairing, windows,
 joins) is left to Spark.
 """
 
@@ -24,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Elements that never have content or an end tag in HTML.
 VOID_ELEMENTS = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                            "meta", "param", "source", "track", "wbr"])
+# Elements that hold text only, tags included.
+TEXT_ELEMENTS = frozenset(["textarea", "title"])
+# Elements with a syntax of their own, in which a slash closes a tag.
+FOREIGN_ELEMENTS = frozenset(["math", "svg"])
 
 
 @dataclass(frozen=True)
@@ -53,8 +58,15 @@ class _Collector(HTMLParser):
         self.found: list[list[list[str]]] = [[] for _ in selectors]
         self.stack: list[tuple[str, list[list[str]]]] = []  # (tag, open text buffers)
         self.open: list[list[str]] = []
+        self.foreign = 0  # open SVG and MathML elements
+
+    def _in_text(self) -> bool:
+        return not self.foreign and bool(self.stack) and self.stack[-1][0] in TEXT_ELEMENTS
 
     def _start(self, tag: str, attrs, void: bool) -> None:
+        if self._in_text():
+            self.handle_data(self.get_starttag_text())
+            return
         buffers = []
         for i, sel in enumerate(self.selectors):
             if sel.matches(tag, attrs):
@@ -64,23 +76,36 @@ class _Collector(HTMLParser):
         if void:
             return
         self.stack.append((tag, buffers))
+        self.foreign += tag in FOREIGN_ELEMENTS
         self.open.extend(buffers)
 
+    def set_cdata_mode(self, *args, **options):
+        if not self._in_text():  # a script tag in a title opens no script
+            super().set_cdata_mode(*args, **options)
+
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, tag in VOID_ELEMENTS)
 
     def handle_startendtag(self, tag, attrs):
-        self._start(tag, attrs, True)
+        self._start(tag, attrs, tag in VOID_ELEMENTS or tag in FOREIGN_ELEMENTS or self.foreign > 0)
 
     def handle_endtag(self, tag):
+        if self._in_text() and tag != self.stack[-1][0]:
+            self.handle_data(f"</{tag}>")
+            return
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
                 # The buffers opened last belong to the elements opened last.
                 closed = sum(len(buffers) for _, buffers in self.stack[depth:])
                 del self.open[len(self.open) - closed:]
+                self.foreign -= sum(name in FOREIGN_ELEMENTS for name, _ in self.stack[depth:])
                 del self.stack[depth:]
                 return
 
+    def handle_comment(self, data):
+        if self._in_text():
+            self.handle_data(f"<!--{data}-->")
+
     def handle_data(self, data):
         for buf in self.open:
             buf.append(data)

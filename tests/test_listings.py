@@ -36,6 +36,15 @@ def test_element_rules():
     assert element_texts("<p><span class=b>open", [Selector("span", "b")]) == [["open"]]
 
 
+def test_tags_are_read_as_browsers_do():
+    """Made-up markup: a slash does not close a span, titles and text areas hold text, scripts in them included."""
+    b = [Selector("span", "b")]
+    assert element_texts('<div><span class="b"/>Text</div>after', b) == [["Text"]]
+    assert element_texts('<title>a <script> <span class="b">c</span></title><span class="b">d</span>', b) == [["d"]]
+    assert element_texts('<span class="b"><textarea>x <i>y</i><!--z--></textarea></span>', b) == [["x <i>y</i><!--z-->"]]
+    assert element_texts('<svg><g class="c"/>no</svg><span class="b">t<svg/>u</span>v', [Selector("g", "c"), *b]) == [[""], ["tu"]]
+
+
 def test_pairing_short_pages_and_nested_prices(spark):
     rows = [(1, dt.datetime(2026, 5, 1, 4, 16, 22), "q", page(["A &amp; B", "\n  C  \n"],
                                                               ["$1.00 USD", "$2.00 USD", "$9 USD"])),
