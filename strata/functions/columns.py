@@ -16,6 +16,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_blank(c: ColumnOrName) -> Column:
+    """True for text that is empty or holds only white space of any script."""
+    return _col(c).rlike(rf"^(?:{_WHITESPACE})?\z")
+
+
 def whole_number(c: ColumnOrName) -> Column:
     """Text read as a 64-bit whole number after trimming spaces.
 
