@@ -90,11 +90,13 @@ KEY_COLUMNS = ["_k_parcel", "_k_address", "SalePrice", "_k_day", "_k_reference"]
 def duplicates(housing: DataFrame) -> DataFrame:
     """Every sale after the first (by UniqueID) of its business key, with its rank.
 
-    The key is parcel, filled address, price, sale day and legal reference. Ranks
+    The key is parcel, filled address, price, sale day and legal reference. Only sales whose key occurs
+    more than once are ranked (told by a hash of the key; one shared by chance merely ranks a few more). Ranks
     are counted per id range and offset by the counts of earlier ranges, so a key
     with very many entries is still spread over many tasks."""
-    keyed = _business_key(fill_addresses(housing))
-    ranked = bucketed_row_number(keyed, KEY_COLUMNS, "UniqueID",
+    keyed = _business_key(fill_addresses(housing)).withColumn("_k_hash", F.xxhash64(*KEY_COLUMNS))
+    repeated = keyed.groupBy("_k_hash").count().where("count > 1")
+    ranked = bucketed_row_number(keyed.join(repeated, "_k_hash", "left_semi"), KEY_COLUMNS, "UniqueID",
                                  F.floor(F.col("UniqueID") / F.lit(ID_BUCKET)))
     return (ranked.where(F.col("row_num") > 1)
             .select("UniqueID", "ParcelID", ADDRESS, "SalePrice",
