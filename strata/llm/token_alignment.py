@@ -193,7 +193,7 @@ class PairNumbers:
         rest, before = pairs, 0
         while len(rest):
             n = 2 * len(rest)
-            slots = self._slots(rest, n)
+            slots = self._slots(rest, n, len(self.levels))
             taken = np.bincount(slots, minlength=n) == 1
             bits = np.packbits(np.pad(taken, (0, -n % 64)), bitorder="little").view(np.uint64)
             counts = np.cumsum(np.bitwise_count(bits), dtype=np.int64)
@@ -203,13 +203,14 @@ class PairNumbers:
         self.keys = np.empty(len(pairs), np.uint64)
         self.keys[self._numbers(pairs)] = pairs
 
-    def _slots(self, pairs: np.ndarray, n: int) -> np.ndarray:
-        return (mix(pairs + np.uint64(n)) % np.uint64(n)).astype(np.int64)
+    def _slots(self, pairs: np.ndarray, n: int, level: int) -> np.ndarray:
+        # Every level scatters anew: the next one is as large as this one if no pair was alone in its slot.
+        return (mix(pairs ^ mix(np.uint64([level + 1]))) % np.uint64(n)).astype(np.int64)
 
     def _numbers(self, pairs: np.ndarray) -> np.ndarray:
         found, rest = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
-        for bits, before, n in self.levels:
-            slots = self._slots(pairs[rest], n)
+        for level, (bits, before, n) in enumerate(self.levels):
+            slots = self._slots(pairs[rest], n, level)
             word, bit = bits[slots >> 6], (slots & 63).astype(np.uint64)
             here = (word >> bit & np.uint64(1)).astype(bool)
             lower = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))

@@ -147,6 +147,12 @@ def test_pair_numbers_have_no_gaps():
     assert not numbers.find(pairs + np.uint64(1 << 63))[0].any()
 
 
+def test_pair_numbers_end_when_all_pairs_share_slots():
+    for other in range(1, 300):
+        pairs = np.array([0, other << 32 | other], np.uint64)
+        assert sorted(token_alignment.PairNumbers(pairs).find(pairs)[1]) == [0, 1]
+
+
 def brute_codes(rows, rounds=4):
     """Codes by measuring every entry, in Python's whole numbers."""
     kept = [(i, label, [int(np.floor(np.float64(x) * 1024)) for x in v]) for i, v, label in rows
