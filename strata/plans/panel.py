@@ -29,6 +29,12 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn(LOC, fold_key("location"))
 
 
+def _by_day(rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on folded location and day. Either side can have a row for every place and day. Their files
+    are far smaller than their rows, so Spark would take them for small and send all rows to every task."""
+    return rows.join(others.hint("merge"), [LOC, "date"], how)
+
+
 def _joined(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """deaths d inner-joined to vaccinations v on folded location and day (repeats multiply)."""
     d = _keyed(deaths).select(LOC, "date", "continent", "location", "population",
@@ -36,7 +42,7 @@ def _joined(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     v = _keyed(vaccinations).select(LOC, "date", "new_vaccinations", "people_vaccinated",
                                     "gdp_per_capita", "median_age", "diabetes_prevalence",
                                     "male_smokers", "female_smokers")
-    return d.join(v, [LOC, "date"], "inner")
+    return _by_day(d, v)
 
 
 def country_rows(deaths: DataFrame) -> DataFrame:
@@ -143,12 +149,12 @@ def _rolling(deaths: DataFrame, vaccinations: DataFrame, doses_type: str) -> Dat
     v = _keyed(vaccinations).select(LOC, "date", "new_vaccinations", doses.alias("_doses"))
     day_rows = d.groupBy(LOC, "date").agg(F.count(F.lit(1)).alias("_rows"))
     day_doses = v.groupBy(LOC, "date").agg(F.sum("_doses").alias("_sum"))
-    steps = (day_rows.join(day_doses, [LOC, "date"])
+    steps = (_by_day(day_rows, day_doses)
              .select(LOC, "date", (F.col("_sum") * F.col("_rows").cast(doses_type)).alias("_step")))
     w = (Window.partitionBy(LOC).orderBy("date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = steps.select(LOC, "date", F.sum("_step").over(w).alias("total_vaccinations"))
-    return d.join(v, [LOC, "date"]).join(running, [LOC, "date"])
+    return _by_day(_by_day(d, v), running)
 
 
 def rolling_vaccination_rate(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -255,7 +261,7 @@ def income_death_rate(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     peak cases and their ratio (a ratio of maxima)."""
     bands = _keyed(deaths).where(F.col(LOC).contains("income"))
     days = _keyed(vaccinations).select(LOC, "date")
-    present = bands.join(days, [LOC, "date"], "left_semi")
+    present = _by_day(bands, days, "left_semi")
     return _peak_ratio(present, ["population"], ["population"])
 
 

@@ -110,3 +110,19 @@ def test_global_totals_over_nothing_are_null(spark):
     d = deaths(spark, [dict(continent=None, new_cases=5.0)])
     r = panel.global_totals(d).collect()
     assert [tuple(x) for x in r] == [(None, None, None)]
+
+
+def stored(spark, folder):
+    """Paths of two stored tables with one matching row."""
+    deaths(spark, [{}]).write.parquet(f"{folder}/deaths.parquet")
+    vaccinations(spark, [dict(new_vaccinations="5")]).write.parquet(f"{folder}/vaccinations.parquet")
+    return str(folder)
+
+
+def broadcasts(frame):
+    return "Broadcast" in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_running_doses_send_no_table_to_every_task(spark, tmp_path):
+    rate = panel.rolling_vaccination_rate_job(spark, stored(spark, tmp_path))
+    assert not broadcasts(rate) and [r.total_vaccinations for r in rate.collect()] == [5]
