@@ -3,7 +3,7 @@
 import datetime as dt
 
 from strata.plans import panel
-from strata.sources.tables import schema_of
+from strata.sources.tables import Tables, schema_of
 
 
 def day(n):
@@ -126,3 +126,8 @@ def broadcasts(frame):
 def test_running_doses_send_no_table_to_every_task(spark, tmp_path):
     rate = panel.rolling_vaccination_rate_job(spark, stored(spark, tmp_path))
     assert not broadcasts(rate) and [r.total_vaccinations for r in rate.collect()] == [5]
+
+
+def test_stored_running_doses_send_no_table_to_every_task(spark, tmp_path):
+    t = Tables(spark, stored(spark, tmp_path))
+    assert not broadcasts(panel.rolling_vaccination_frame(t.deaths, t.vaccinations))
