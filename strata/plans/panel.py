@@ -191,11 +191,11 @@ WITH d AS (SELECT lower(rtrim(location)) AS place, date, continent, location, po
 v AS (SELECT lower(rtrim(location)) AS place, date, new_vaccinations,
              CASE WHEN trim(new_vaccinations) RLIKE r'^-?[0-9]+\z' THEN try_cast(trim(new_vaccinations) AS BIGINT) END AS doses
       FROM parquet.`{vaccinations}`),
-steps AS (SELECT place, date, doses * n AS step
+steps AS (SELECT /*+ MERGE(day_doses) */ place, date, doses * n AS step
           FROM (SELECT place, date, count(*) AS n FROM d GROUP BY place, date)
-          JOIN (SELECT place, date, sum(doses) AS doses FROM v GROUP BY place, date) USING (place, date)),
+          JOIN (SELECT place, date, sum(doses) AS doses FROM v GROUP BY place, date) AS day_doses USING (place, date)),
 running AS (SELECT place, date, sum(step) OVER (PARTITION BY place ORDER BY date) AS total_vaccinations FROM steps)
-SELECT continent, location, date, population, new_vaccinations, total_vaccinations
+SELECT /*+ MERGE(v, running) */ continent, location, date, population, new_vaccinations, total_vaccinations
 FROM d JOIN v USING (place, date) JOIN running USING (place, date)
 """
 

@@ -131,3 +131,8 @@ def test_running_doses_send_no_table_to_every_task(spark, tmp_path):
 def test_stored_running_doses_send_no_table_to_every_task(spark, tmp_path):
     t = Tables(spark, stored(spark, tmp_path))
     assert not broadcasts(panel.rolling_vaccination_frame(t.deaths, t.vaccinations))
+
+
+def test_view_of_running_doses_sends_no_table_to_every_task(spark, tmp_path):
+    view = panel.rolling_vaccination_view_job(spark, stored(spark, tmp_path))
+    assert not broadcasts(view) and [r.total_vaccinations for r in view.collect()] == [5]
