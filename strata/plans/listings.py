@@ -38,7 +38,7 @@ def parse_page_batches(pages: DataFrame) -> DataFrame:
 
     The capture text is derived here, before any de-duplication, so later steps
     carry it as a plain column."""
-    parsed = pages.select("page_id", "captured_at", "html").mapInPandas(
+    parsed = pages.select("page_id", "captured_at", "html").mapInArrow(
         lambda it: texts_in_batches(it, [ITEM, PRICE], ["items", "prices"],
                                     ["page_id", "captured_at"]), PARSED_SCHEMA)
     return parsed.select("page_id", "captured_at",
@@ -84,7 +84,7 @@ def extract_elements(pages: DataFrame, tag: str = "span",
     """(page_id, pos, text) for every element matching the tag, class token and
     exact attribute values, in start-tag order per distinct page."""
     sel = Selector(tag, css_class, dict(attrs or {}))
-    parsed = pages.select("page_id", "html").mapInPandas(
+    parsed = pages.select("page_id", "html").mapInArrow(
         lambda it: texts_in_batches(it, [sel], ["texts"], ["page_id"]),
         "page_id bigint, texts array<string>").distinct()
     return (parsed.select("page_id", F.posexplode("texts").alias("pos", "text"))

@@ -5,8 +5,10 @@ import datetime as dt
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 
 from strata.plans import listings as L
+from strata.sources import html_elements
 from strata.sources.html_elements import Selector, element_texts
 from strata.sources.tables import Tables, schema_of
 from strata.streaming import listings_stream as S
@@ -145,3 +147,13 @@ def test_stored_stream_reads_only_pages_added_later(spark, sf001):
     expected = L.extract_listings_job(spark, folder)
     assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
     assert batches == {"0", "1"}
+
+
+def test_pages_are_parsed_in_small_pieces():
+    html = '<span class="x">a</span>'
+    batch = pa.RecordBatch.from_pydict({"page_id": [None, *range(1 << 60, (1 << 60) + 299)], "html": [None] + [html] * 299})
+    pieces = list(html_elements.texts_in_batches([batch], [html_elements.Selector("span", "x")], ["texts"], ["page_id"]))
+    assert max(piece.num_rows for piece in pieces) <= html_elements.SLICE_PAGES
+    rows = [row for piece in pieces for row in piece.to_pylist()]
+    assert [row["page_id"] for row in rows] == batch.column("page_id").to_pylist()
+    assert [row["texts"] for row in rows] == [[]] + [["a"]] * 299
