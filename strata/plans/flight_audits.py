@@ -258,17 +258,22 @@ def changed_row_violations(db: dict[str, DataFrame], flights: DataFrame, booked:
     counted and legs sorted only where a change can matter.
     """
     written, seats = _only(db["flights"], flights), db["reservations"]
+    # Both leg rules read the same neighbours, so flights are summed up by aircraft and day once.
+    _, *before = _previous_leg_rules(MIN_TURNAROUND_MINUTES)
+    _, *after = _next_leg_rules(MIN_TURNAROUND_MINUTES, "arrival_time")
+    legs = leg_neighbours(db["flights"], flights).select(F.explode(F.array_compact(F.array(*[
+        F.when(F.col(f"{side}_flight_id").isNotNull() & (short | wrong), F.lit(rule))
+        for side, (short, wrong), rule in (("prev", before, "audit_previous_leg"), ("next", after, "audit_next_leg"))]))).alias("rule"),
+        F.col("flight_id").cast("string").alias("row_key"))
     found = {
         "audit_international": international(written, db["airports"]),
         "audit_airline_match": airline_match(written, db["aircraft"]),
         "audit_flight_capacity": flight_capacity(written, db["aircraft"], _only(seats, flights)),
-        "audit_previous_leg": previous_leg(db["flights"], changed=flights),
-        "audit_next_leg": next_leg(db["flights"], changed=flights),
         "audit_reservation_capacity": reservation_capacity(_only(db["flights"], booked), db["aircraft"], _only(seats, booked)),
         "audit_passenger_name": passenger_name(_only(seats, passengers, "passenger_id")),
     }
-    return _union([rows.select(F.lit(rule).alias("rule"), F.col(rows.columns[0]).cast("string").alias("row_key"))
-                   for rule, rows in found.items()]).distinct()
+    return _union([legs, *(rows.select(F.lit(rule).alias("rule"), F.col(rows.columns[0]).cast("string").alias("row_key"))
+                           for rule, rows in found.items())]).distinct()
 
 
 def flight_deletions(lines: DataFrame) -> DataFrame:

@@ -116,3 +116,12 @@ def test_changed_rows_equal_the_whole_audits_of_these_rows(spark):
     found = {tuple(row) for row in flight_audits.changed_row_violations(db, flights, flights, people).collect()}
     want = {(rule, key) for rule, key in whole_audits(db) if (key == "t1" if rule == "audit_passenger_name" else int(key) % 2)}
     assert found == want and len({rule for rule, _ in found}) > 3
+
+
+def test_both_leg_rules_share_one_pass(spark, monkeypatch):
+    passes, legs = [], flight_audits.leg_neighbours
+    monkeypatch.setattr(flight_audits, "leg_neighbours", lambda *args, **named: passes.append(1) or legs(*args, **named))
+    db = frames(spark, made_up_store(random.Random(1)))
+    flights = db["flights"].select("flight_id")
+    flight_audits.changed_row_violations(db, flights, flights, db["reservations"].select("passenger_id"))
+    assert len(passes) == 1
