@@ -154,6 +154,20 @@ def test_airport_and_aircraft_batches(spark):
     assert [g[2] for g in got] == [True, False, False, False, True, False, False]
 
 
+def test_one_wrong_file_does_not_cost_a_round_for_each_later_one(spark, monkeypatch):
+    d = db(spark, reservations=[(1, "u1", "Ann"), (1, "p0", "Zoe")])
+    # The first file overbooks flight 1. Each later one hands a seat of it from the last passenger to the next.
+    files = [("s_000_reservations.csv", ["CREATE,1,x,Max"])]
+    files += [(f"s_{i:03}_reservations.csv", [f"DELETE,1,p{i - 1},Zoe", f"CREATE,1,p{i},Zoe"]) for i in range(1, 9)]
+    rounds = []
+    real = V.Assumption.broken_rules
+    monkeypatch.setattr(V.Assumption, "broken_rules", lambda assumed: rounds.append(1) or real(assumed))
+    tables, report = C.run_and_publish(spark, d, lines_df(spark, files), ("reservations",), tempfile.mkdtemp(prefix="strata-load-"))
+    assert [r.accepted for r in report.collect()] == [False] + [True] * 8
+    assert sorted(r.passenger_id for r in tables["reservations"].collect()) == ["p8", "u1"]
+    assert len(rounds) <= 4
+
+
 def test_stopped_run_goes_on_from_its_last_round(spark, monkeypatch):
     d = db(spark)
     # Each file is undone by the one before it, so every round puts one verdict right.
